@@ -58,6 +58,7 @@ def running_scan(
     partition_by: Sequence[str] = (),
     *,
     running_max: Mapping[str, str | Column] | None = None,
+    running_sum: Mapping[str, str | Column] | None = None,
     earlier_max: Mapping[str, str | Column] | None = None,
     row_number: str | None = None,
     first_value: Mapping[str, str | Column] | None = None,
@@ -68,6 +69,8 @@ def running_scan(
     """Add ordered-scan columns to ``df``, per ``partition_by`` key, in ``order``.
 
     * ``running_max[out] = v``: greatest ``v`` over rows with order <= this row's.
+    * ``running_sum[out] = v``: sum of non-null ``v`` over rows with order <= this
+      row's (0 when there are none).
     * ``earlier_max[out] = v``: greatest ``v`` over rows with order < this row's
       (null for the first row).
     * ``row_number = out``: 1-based position of the row in ``order``.
@@ -80,6 +83,7 @@ def running_scan(
     ranks above every number.
     """
     running_max = dict(running_max or {})
+    running_sum = dict(running_sum or {})
     earlier_max = dict(earlier_max or {})
     first_value = dict(first_value or {})
     total_max = dict(total_max or {})
@@ -92,7 +96,7 @@ def running_scan(
 
     # Values the scan reads, materialised once so expressions are not repeated.
     vals: dict[str, Column] = {}
-    for group in (running_max, earlier_max, total_max, first_value):
+    for group in (running_max, running_sum, earlier_max, total_max, first_value):
         for out, v in group.items():
             vals[f"_scan_v_{out}"] = _c(v)
     for name, expr in vals.items():
@@ -102,6 +106,8 @@ def running_scan(
     aggs = []
     for out in list(running_max) + list(earlier_max) + list(total_max):
         aggs.append(F.max(f"_scan_v_{out}").alias(f"_scan_b_{out}"))
+    for out in running_sum:
+        aggs.append(F.coalesce(F.sum(f"_scan_v_{out}"), F.lit(0)).alias(f"_scan_b_{out}"))
     for out in first_value:
         aggs.append(F.min_by(f"_scan_v_{out}", F.col(order)).alias(f"_scan_f_{out}"))
     aggs.append(F.min(order).alias("_scan_bmin"))
@@ -115,6 +121,7 @@ def running_scan(
     carry = buckets.select(
         *carry_cols,
         *[F.max(f"_scan_b_{o}").over(before).alias(f"_scan_c_{o}") for o in list(running_max) + list(earlier_max)],
+        *[F.coalesce(F.sum(f"_scan_b_{o}").over(before), F.lit(0)).alias(f"_scan_c_{o}") for o in running_sum],
         *[F.max(f"_scan_b_{o}").over(whole).alias(f"_scan_t_{o}") for o in total_max],
         *[F.min_by(f"_scan_f_{o}", F.col("_scan_bmin")).over(whole).alias(f"_scan_first_{o}") for o in first_value],
         F.coalesce(F.sum("_scan_bcount").over(before), F.lit(0)).alias("_scan_c_count"),
@@ -128,6 +135,8 @@ def running_scan(
     out_cols = []
     for o in running_max:
         out_cols.append(F.greatest(F.col(f"_scan_c_{o}"), F.max(f"_scan_v_{o}").over(upto)).alias(o))
+    for o in running_sum:
+        out_cols.append((F.col(f"_scan_c_{o}") + F.coalesce(F.sum(f"_scan_v_{o}").over(upto), F.lit(0))).alias(o))
     for o in earlier_max:
         out_cols.append(F.greatest(F.col(f"_scan_c_{o}"), F.max(f"_scan_v_{o}").over(prior)).alias(o))
     if row_number:
