@@ -19,7 +19,8 @@ def _col(c) -> Column:
 
 
 def _lit(v) -> Column:
-    return v if isinstance(v, Column) else F.lit(v)
+    # Long literals, so products with MICROS cannot overflow 32-bit integers.
+    return (v if isinstance(v, Column) else F.lit(v)).cast("long")
 
 
 def micros(ts) -> Column:

@@ -57,12 +57,12 @@ def with_event_time_progress(
 
 def watermark_us(delay_seconds) -> Column:
     """Per-row watermark in epoch microseconds, from :func:`with_event_time_progress`."""
-    d = delay_seconds if isinstance(delay_seconds, Column) else F.lit(int(delay_seconds))
+    d = (delay_seconds if isinstance(delay_seconds, Column) else F.lit(int(delay_seconds))).cast("long")
     return F.col(PREV_MAX_US) - d * MICROS
 
 
 def final_watermark_us(delay_seconds) -> Column:
-    d = delay_seconds if isinstance(delay_seconds, Column) else F.lit(int(delay_seconds))
+    d = (delay_seconds if isinstance(delay_seconds, Column) else F.lit(int(delay_seconds))).cast("long")
     return F.col(FINAL_MAX_US) - d * MICROS
 
 

@@ -29,10 +29,10 @@ APPROX_ACCURACY = 10_000
 # ------------------------------------------------------------ DataFrame level
 
 
-def window_stats(samples: DataFrame, key: str, time_col: str, size_s: int, **stats) -> DataFrame:
+def window_stats(df: DataFrame, key: str, time_col: str, size_s: int, **stats) -> DataFrame:
     """Per key and tumbling window: ``stats[out] = aggregate Column``."""
     return (
-        tumbling(samples, time_col, size_s)
+        tumbling(df, time_col, size_s)
         .groupBy(key, "window_start", "window_end")
         .agg(*[agg.alias(out) for out, agg in stats.items()])
     )
