@@ -26,10 +26,12 @@ from pyspark.sql import functions as F
 
 # Token 3 of a CPU line after trimming: optional sign, digits with an optional
 # fraction (or a fraction alone), optional exponent; or NaN; or signed Infinity.
-CPU_NUMBER_PATTERN = r"^[ \t\r]*([+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)[ \t\r]*$"
-CPU_EPOCH_PATTERN = r"^-?[0-9]+$"
-TRAFFIC_BYTES_PATTERN = r"^[+-]?[0-9]+$"
-TRAFFIC_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?$"
+# Patterns end in \z, the very end of the token: a Java ``$`` would also accept a
+# token that ends in a carriage return.
+CPU_NUMBER_PATTERN = r"^[ \t\r]*([+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)[ \t\r]*\z"
+CPU_EPOCH_PATTERN = r"^-?[0-9]+\z"
+TRAFFIC_BYTES_PATTERN = r"^[+-]?[0-9]+\z"
+TRAFFIC_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?\z"
 TRAFFIC_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSSSSS]XXX"
 DEFAULT_LOCAL_OFFSET = "+08:00"
 
