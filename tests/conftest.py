@@ -5,10 +5,16 @@ from __future__ import annotations
 import os
 import sys
 import tempfile
+import time
 from datetime import datetime, timezone
 
 import pytest
 
+# PySpark returns timestamps as naive local datetimes; pin the local zone to UTC
+# so that ``.timestamp()`` gives epoch seconds in every test.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
