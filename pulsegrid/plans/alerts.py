@@ -19,13 +19,60 @@ from pulsegrid.functions.rates import mbps, strictly_above, strictly_below
 from pulsegrid.functions.render import double_text, tuple_text
 from pulsegrid.functions.timecols import local_date
 from pulsegrid.operators.windows import sliding_sums, tumbling
-from pulsegrid.plans.ingest import parse_cpu_lines, parse_traffic_lines
+from pulsegrid.plans.ingest import GOOD_CPU_LINES_SQL, UNTIMED_TRAFFIC_LINES_SQL, parse_cpu_lines, parse_traffic_lines
 from pulsegrid.sources.tables import read_feed
 
 HIGH_USAGE_PERCENT = 90.0
 LOW_BANDWIDTH_MBPS = 100.0
 MINUTE = 60
 
+# Reference SQL (DuckDB dialect) for the jobs below; windows are whole UTC minutes.
+_MINUTE_START_SQL = "to_timestamp(epoch_us({t}) // 60000000 * 60)"
+_MINUTE_END_SQL = "to_timestamp(epoch_us({t}) // 60000000 * 60 + 60)"
+_MBPS_SQL = "CAST({b} AS DOUBLE) * 8.0 / {r} / 1024.0 / 1024.0"
+
+CPU_HIGH_USAGE_ALERT_SQL = f"""
+SELECT seq, host, cpu, usage FROM ({GOOD_CPU_LINES_SQL}) g WHERE usage > 90.0 AND NOT isnan(usage)
+"""
+CPU_SAMPLE_HIGH_USAGE_ALERT_SQL = """
+SELECT seq, event_time, host, cpu, usage FROM cpu_samples WHERE usage > 90.0 AND NOT isnan(usage)
+"""
+BANDWIDTH_MINUTE_ALERT_SQL = f"""
+SELECT channel, {_MINUTE_START_SQL.format(t="arrival_time")} AS window_start,
+       {_MINUTE_END_SQL.format(t="arrival_time")} AS window_end, CAST(sum(bytes) AS BIGINT) AS bytes
+FROM ({UNTIMED_TRAFFIC_LINES_SQL}) g
+GROUP BY ALL
+HAVING {_MBPS_SQL.format(b="sum(bytes)", r=60)} < 100.0
+"""
+BANDWIDTH_SAMPLE_MINUTE_ALERT_SQL = f"""
+SELECT channel, {_MINUTE_START_SQL.format(t="arrival_time")} AS window_start,
+       {_MINUTE_END_SQL.format(t="arrival_time")} AS window_end, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes
+FROM traffic_samples
+GROUP BY ALL
+HAVING {_MBPS_SQL.format(b="coalesce(sum(bytes), 0)", r=60)} < 100.0
+"""
+TRAFFIC_MINUTE_VOLUME_SQL = f"""
+SELECT channel, {_MINUTE_START_SQL.format(t="arrival_time")} AS window_start,
+       {_MINUTE_END_SQL.format(t="arrival_time")} AS window_end, count(*) AS rows,
+       CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes, {_MBPS_SQL.format(b="coalesce(sum(bytes), 0)", r=60)} AS mbps
+FROM traffic_samples
+GROUP BY ALL
+"""
+BANDWIDTH_EVENT_MINUTE_HISTORY_SQL = f"""
+SELECT channel, {_MINUTE_START_SQL.format(t="event_time")} AS window_start,
+       {_MINUTE_END_SQL.format(t="event_time")} AS window_end, count(*) AS rows,
+       CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes, {_MBPS_SQL.format(b="coalesce(sum(bytes), 0)", r=60)} AS mbps
+FROM traffic_samples WHERE event_time IS NOT NULL
+GROUP BY ALL
+"""
+TRAFFIC_LOCAL_DAY_VOLUME_SQL = f"""
+SELECT channel, CAST(DATE '1970-01-01' + CAST((epoch_us(event_time) + 28800000000) // 86400000000 AS INTEGER) AS DATE) AS local_date,
+       count(*) AS rows, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes,
+       {_MBPS_SQL.format(b="coalesce(sum(bytes), 0)", r=86400)} AS mbps
+FROM traffic_samples WHERE event_time IS NOT NULL
+GROUP BY ALL
+"""
+
 
 # ------------------------------------------------------------ DataFrame level
 

@@ -16,6 +16,57 @@ from pulsegrid.functions.timecols import hour_start
 from pulsegrid.sources.tables import read_feed
 
 CPU_TYPED_COLUMNS = ["seq", "arrival_time", "event_time", "host", "cpu", "usage"]
+
+# Reference SQL (DuckDB dialect) for the ingest jobs, over tables registered as
+# views under their names. Lists are 1-based there, so ``tok[1]`` is token 0.
+CPU_TOKENS_SQL = "SELECT seq, arrival_time, line, string_split(line, ' ') AS tok FROM cpu_lines"
+CPU_USAGE_OK_SQL = r"regexp_full_match(tok[4], '[ \t\r]*([+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)[ \t\r]*')"
+GOOD_CPU_LINES_SQL = f"""
+SELECT seq, arrival_time,
+       CASE WHEN regexp_full_match(tok[1], '-?[0-9]+')
+             AND abs(try_cast(tok[1] AS BIGINT)) <= 9000000000000
+            THEN to_timestamp(try_cast(tok[1] AS BIGINT)) END AS event_time,
+       tok[2] AS host, tok[3] AS cpu,
+       try_cast(trim(tok[4], ' ' || chr(9) || chr(13)) AS DOUBLE) AS usage
+FROM ({CPU_TOKENS_SQL}) t
+WHERE len(tok) >= 4 AND {CPU_USAGE_OK_SQL}
+"""
+CPU_INGEST_SQL = GOOD_CPU_LINES_SQL
+CPU_LINE_REJECTS_SQL = f"""
+SELECT seq, line,
+       CASE WHEN line = '' THEN 'empty' WHEN len(tok) < 4 THEN 'missing_token' ELSE 'bad_usage' END AS reason
+FROM ({CPU_TOKENS_SQL}) t
+WHERE NOT (len(tok) >= 4 AND {CPU_USAGE_OK_SQL})
+"""
+TRAFFIC_TOKENS_SQL = rf"""
+SELECT seq, arrival_time, line, tok,
+       CASE WHEN regexp_full_match(tok[3], '[+-]?[0-9]+') THEN try_cast(tok[3] AS BIGINT) END AS bytes,
+       CASE WHEN regexp_full_match(tok[1], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}(\.[0-9]{{1,9}})?)?')
+             AND substr(tok[1], 12, 2) <= '23'
+            THEN to_timestamp(floor(epoch(try_cast(replace(tok[1], 'T', ' ') || '+08:00' AS TIMESTAMPTZ)))) END AS local_time
+FROM (SELECT seq, arrival_time, line, string_split(line, ' ') AS tok FROM traffic_lines) t
+"""
+UNTIMED_TRAFFIC_LINES_SQL = f"""
+SELECT seq, arrival_time, CASE WHEN local_time IS NOT NULL THEN local_time END AS event_time,
+       tok[2] AS channel, bytes
+FROM ({TRAFFIC_TOKENS_SQL}) t
+WHERE len(tok) >= 3 AND bytes IS NOT NULL
+"""
+TRAFFIC_INGEST_SQL = UNTIMED_TRAFFIC_LINES_SQL
+TRAFFIC_LINE_REJECTS_SQL = f"""
+SELECT seq, line,
+       CASE WHEN line = '' THEN 'empty' WHEN len(tok) < 3 THEN 'missing_token'
+            WHEN bytes IS NULL THEN 'bad_bytes' ELSE 'bad_time' END AS reason
+FROM ({TRAFFIC_TOKENS_SQL}) t
+WHERE NOT (len(tok) >= 3 AND bytes IS NOT NULL AND local_time IS NOT NULL)
+"""
+TYPED_FEED_QUARANTINE_SQL = """
+SELECT 'cpu' AS feed, seq, CASE WHEN event_time IS NULL THEN 'no_event_time' ELSE 'no_measure' END AS reason
+FROM cpu_samples WHERE event_time IS NULL OR usage IS NULL
+UNION ALL
+SELECT 'traffic', seq, CASE WHEN event_time IS NULL THEN 'no_event_time' ELSE 'no_measure' END
+FROM traffic_samples WHERE event_time IS NULL OR bytes IS NULL
+"""
 TRAFFIC_TYPED_COLUMNS = ["seq", "arrival_time", "event_time", "channel", "bytes"]
 
 

@@ -18,13 +18,52 @@ from pyspark.sql import functions as F
 
 from pulsegrid.operators.scan import running_scan
 from pulsegrid.operators.windows import tumbling
-from pulsegrid.plans.ingest import parse_cpu_lines
+from pulsegrid.plans.ingest import GOOD_CPU_LINES_SQL, parse_cpu_lines
 from pulsegrid.sources.tables import read_feed
 
 MINUTE = 60
 # Relative rank accuracy of the approximate median: 1 / APPROX_ACCURACY of the count.
 APPROX_ACCURACY = 10_000
 
+# Reference SQL (DuckDB dialect) for the jobs below.
+_MINUTE_SQL = "to_timestamp(epoch_us(arrival_time) // 60000000 * 60) AS window_start, to_timestamp(epoch_us(arrival_time) // 60000000 * 60 + 60) AS window_end"
+CPU_MINUTE_MEAN_SQL = f"""
+SELECT host, {_MINUTE_SQL}, avg(usage) AS mean_usage, count(usage) AS samples
+FROM ({GOOD_CPU_LINES_SQL}) g GROUP BY ALL
+"""
+CPU_MINUTE_MEDIAN_SQL = f"""
+SELECT host, {_MINUTE_SQL}, median(usage) AS median_usage, count(usage) AS samples
+FROM ({GOOD_CPU_LINES_SQL}) g GROUP BY ALL
+"""
+CPU_MINUTE_SUMMARY_SQL = f"""
+SELECT host, {_MINUTE_SQL}, count(usage) AS samples, avg(usage) AS mean_usage,
+       median(usage) AS median_usage, max(usage) AS peak_usage
+FROM cpu_samples WHERE usage IS NOT NULL GROUP BY ALL
+"""
+CPU_PEAK_BY_HOST_SQL = f"""
+SELECT host, arg_min(cpu, seq) AS cpu, max(usage) AS peak, count(*) AS samples, max(seq) AS last_seq
+FROM ({GOOD_CPU_LINES_SQL}) g GROUP BY host
+"""
+_RUNNING_PEAK_SQL = """
+SELECT seq, host,
+       first_value(cpu) OVER (PARTITION BY host ORDER BY seq) AS cpu,
+       max(usage) OVER (PARTITION BY host ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak
+FROM ({rows}) g
+"""
+CPU_RUNNING_PEAK_SQL = _RUNNING_PEAK_SQL.format(rows=GOOD_CPU_LINES_SQL)
+CPU_SAMPLE_RUNNING_PEAK_SQL = _RUNNING_PEAK_SQL.format(rows="SELECT * FROM cpu_samples WHERE usage IS NOT NULL")
+_COUNT_WINDOWS_SQL = """
+SELECT {key}, (rn - 1) // {n} AS window_index, min(seq) AS first_seq, max(seq) AS last_seq, {agg}
+FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY seq) AS rn FROM {rows}) t
+GROUP BY ALL HAVING count(*) = {n}
+"""
+TRAFFIC_COUNT_WINDOWS_SQL = _COUNT_WINDOWS_SQL.format(
+    key="channel", n=5, agg="CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes", rows="traffic_samples"
+)
+CPU_COUNT_WINDOW_MEAN_SQL = _COUNT_WINDOWS_SQL.format(
+    key="host", n=10, agg="avg(usage) AS mean_usage", rows="(SELECT * FROM cpu_samples WHERE usage IS NOT NULL)"
+)
+
 
 # ------------------------------------------------------------ DataFrame level
 
