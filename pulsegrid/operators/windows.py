@@ -24,6 +24,10 @@ from pyspark.sql import functions as F
 from pulsegrid.functions.timecols import MICROS, first_open_window, micros, window_index_range
 
 
+# Window numbers per block when co-locating sliding panes (see sliding_sums).
+WINDOWS_PER_BLOCK = 4096
+
+
 def _lit(v) -> Column:
     # Long literals, so products with MICROS cannot overflow 32-bit integers.
     return (v if isinstance(v, Column) else F.lit(v)).cast("long")
@@ -102,15 +106,38 @@ def sliding_sums(
     counts = dict(counts or {})
     ranged = window_range(df, time_col, size_s, slide_s, watermark_us)
     group = [*extra_group, *keys, "_k_lo", "_k_hi"]
-    partial = ranged.groupBy(*group).agg(
+    panes = ranged.groupBy(*group).agg(
         *[F.sum(_c(e)).alias(o) for o, e in sums.items()],
         *[F.count(_c(e)).alias(o) for o, e in counts.items()],
     )
-    windows = explode_windows(partial, size_s, slide_s)
-    return windows.groupBy(*extra_group, *keys, "window_start", "window_end").agg(
+    if not _is_tumbling(size_s, slide_s):
+        # Panes of a key whose windows fall in the same block of window numbers go
+        # to one task, so their overlapping copies are summed before the final
+        # shuffle; its size then follows the number of windows, not panes times
+        # size / slide. Panes are at most one per key and slide, whatever the
+        # row count, so a hot key does not make a block large.
+        block = F.floor(F.col("_k_hi") / F.lit(WINDOWS_PER_BLOCK))
+        panes = panes.repartition(*extra_group, *keys, block)
+    copies = panes.select(
+        *extra_group, *keys, F.explode(F.sequence(F.col("_k_lo"), F.col("_k_hi"))).alias("_k"), *sums, *counts
+    )
+    windows = copies.groupBy(*extra_group, *keys, "_k").agg(
         *[F.sum(o).alias(o) for o in sums],
         *[F.sum(o).alias(o) for o in counts],
     )
+    start_us = F.col("_k") * (_lit(slide_s) * MICROS)
+    return windows.select(
+        *extra_group,
+        *keys,
+        F.timestamp_micros(start_us).alias("window_start"),
+        F.timestamp_micros(start_us + _lit(size_s) * MICROS).alias("window_end"),
+        *sums,
+        *counts,
+    )
+
+
+def _is_tumbling(size_s, slide_s) -> bool:
+    return not isinstance(size_s, Column) and not isinstance(slide_s, Column) and size_s == slide_s
 
 
 def _c(x) -> Column:
