@@ -22,7 +22,7 @@ from pulsegrid.functions.rates import compare, mbps
 from pulsegrid.operators.replay import FINAL_MAX_US, watermark_us, with_event_time_progress
 from pulsegrid.functions.timecols import MICROS
 from pulsegrid.operators.windows import explode_windows, window_range
-from pulsegrid.sources.tables import read_feed
+from pulsegrid.sources.tables import read_feed, seq_width
 
 # Largest rule catalogue that is broadcast to every task.
 MAX_BROADCAST_RULES = 10_000
@@ -53,9 +53,9 @@ def join_rules(rows: DataFrame, rules: DataFrame, feed: str) -> DataFrame:
     return rows.withColumn("_feed", F.lit(feed)).join(rules, "_feed").drop("_feed")
 
 
-def rule_windows(rows: DataFrame, rules: DataFrame, feed: str) -> DataFrame:
+def rule_windows(rows: DataFrame, rules: DataFrame, feed: str, width: int | None = None) -> DataFrame:
     """Rows (with an event time) and the range of each rule's windows they count toward."""
-    prog = with_event_time_progress(rows)
+    prog = with_event_time_progress(rows, width=width)
     paired = join_rules(prog, rules, feed)
     wm = watermark_us(F.col("_delay"))
     return window_range(paired, "event_time", F.col("_size"), F.col("_slide"), wm)
@@ -65,8 +65,8 @@ def fired(delay_col: str = "_delay") -> F.Column:
     return F.unix_micros(F.col("window_end")) <= F.col(FINAL_MAX_US) - F.col(delay_col) * MICROS
 
 
-def cpu_backtest(samples: DataFrame, rules: DataFrame) -> DataFrame:
-    ranged = rule_windows(samples, feed_rules(rules, "cpu"), "cpu").where(F.col("usage").isNotNull())
+def cpu_backtest(samples: DataFrame, rules: DataFrame, width: int | None = None) -> DataFrame:
+    ranged = rule_windows(samples, feed_rules(rules, "cpu"), "cpu", width).where(F.col("usage").isNotNull())
     hist = ranged.groupBy(*RULE_COLUMNS, FINAL_MAX_US, "host", "_k_lo", "_k_hi", "usage").agg(
         F.count(F.lit(1)).alias("_n")
     )
@@ -89,8 +89,8 @@ def cpu_backtest(samples: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def traffic_backtest(samples: DataFrame, rules: DataFrame) -> DataFrame:
-    ranged = rule_windows(samples, feed_rules(rules, "traffic"), "traffic")
+def traffic_backtest(samples: DataFrame, rules: DataFrame, width: int | None = None) -> DataFrame:
+    ranged = rule_windows(samples, feed_rules(rules, "traffic"), "traffic", width)
     panes = ranged.groupBy(*RULE_COLUMNS, FINAL_MAX_US, "channel", "_k_lo", "_k_hi").agg(
         F.sum(F.coalesce(F.col("bytes"), F.lit(0))).alias("_bytes")
     )
@@ -108,12 +108,20 @@ def traffic_backtest(samples: DataFrame, rules: DataFrame) -> DataFrame:
 
 def cpu_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windows where each CPU rule of the catalogue would have alerted."""
-    return cpu_backtest(read_feed(spark, data_dir, "cpu_samples"), read_feed(spark, data_dir, "alert_rules"))
+    return cpu_backtest(
+        read_feed(spark, data_dir, "cpu_samples"),
+        read_feed(spark, data_dir, "alert_rules"),
+        seq_width(spark, data_dir, "cpu_samples"),
+    )
 
 
 def traffic_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windows where each traffic rule of the catalogue would have alerted."""
-    return traffic_backtest(read_feed(spark, data_dir, "traffic_samples"), read_feed(spark, data_dir, "alert_rules"))
+    return traffic_backtest(
+        read_feed(spark, data_dir, "traffic_samples"),
+        read_feed(spark, data_dir, "alert_rules"),
+        seq_width(spark, data_dir, "traffic_samples"),
+    )
 
 
 def rule_backtest_summary(spark: SparkSession, data_dir: str) -> DataFrame:

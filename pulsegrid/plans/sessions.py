@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.timecols import MICROS
-from pulsegrid.operators.sessions import session_of_rows, sessions
+from pulsegrid.operators.sessions import session_of_rows, sessions, time_width
 from pulsegrid.sources.tables import read_feed
 
 TRAFFIC_GAP_SECONDS = 60
@@ -29,10 +29,11 @@ def host_report_sessions(spark: SparkSession, data_dir: str, gap_s: int = HOST_S
     row per core and time into the count.
     """
     samples = read_feed(spark, data_dir, "cpu_samples")
-    spans = sessions(samples, ["host"], "event_time", gap_s, rows_name="samples")
+    width = time_width(samples, "event_time")
+    spans = sessions(samples, ["host"], "event_time", gap_s, rows_name="samples", width=width)
     triples = samples.select("host", "event_time", "cpu").where(F.col("event_time").isNotNull()).distinct()
     cores = (
-        session_of_rows(triples, ["host"], "event_time", gap_s)
+        session_of_rows(triples, ["host"], "event_time", gap_s, width)
         .groupBy("host", "session_start")
         .agg(F.count_distinct("cpu").alias("cores"))
     )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pulsegrid.operators.scan import running_scan
 from pulsegrid.operators.windows import tumbling
 from pulsegrid.plans.ingest import GOOD_CPU_LINES_SQL, parse_cpu_lines
-from pulsegrid.sources.tables import read_feed
+from pulsegrid.sources.tables import read_feed, seq_width
 
 MINUTE = 60
 # Relative rank accuracy of the approximate median: 1 / APPROX_ACCURACY of the count.
@@ -77,7 +77,9 @@ def window_stats(df: DataFrame, key: str, time_col: str, size_s: int, **stats) -
     )
 
 
-def running_peak(samples: DataFrame, key: str = "host", value: str = "usage", order: str = "seq") -> DataFrame:
+def running_peak(
+    samples: DataFrame, key: str = "host", value: str = "usage", order: str = "seq", width: int | None = None
+) -> DataFrame:
     """Each row with ``peak`` (greatest ``value`` of its key so far, this row included)
     and ``cpu`` replaced by the key's first ``cpu`` in ``order``."""
     scanned = running_scan(
@@ -86,6 +88,7 @@ def running_peak(samples: DataFrame, key: str = "host", value: str = "usage", or
         [key],
         running_max={"peak": value},
         first_value={"cpu": "_row_cpu"},
+        width=width,
     )
     return scanned.select(order, key, "cpu", "peak")
 
@@ -100,13 +103,13 @@ def peak_table(samples: DataFrame, key: str = "host", value: str = "usage", orde
     )
 
 
-def count_windows(rows: DataFrame, key: str, n: int, order: str = "seq", **stats) -> DataFrame:
+def count_windows(rows: DataFrame, key: str, n: int, order: str = "seq", width: int | None = None, **stats) -> DataFrame:
     """Windows of ``n`` consecutive rows per key in ``order``; incomplete tails are withheld.
 
     Window ``k`` holds rows ``n*k+1 .. n*k+n``. ``stats[out]`` are aggregates over
     the window's rows.
     """
-    numbered = running_scan(rows, order, [key], row_number="_rn")
+    numbered = running_scan(rows, order, [key], row_number="_rn", width=width)
     return (
         numbered.withColumn("window_index", F.floor((F.col("_rn") - 1) / F.lit(n)).cast("long"))
         .groupBy(key, "window_index")
@@ -176,13 +179,13 @@ def cpu_minute_median_approx(spark: SparkSession, data_dir: str, accuracy: int =
 
 def cpu_running_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every good CPU line in arrival order: the host's peak so far and first core."""
-    return running_peak(parse_cpu_lines(read_feed(spark, data_dir, "cpu_lines")))
+    return running_peak(parse_cpu_lines(read_feed(spark, data_dir, "cpu_lines")), width=seq_width(spark, data_dir, "cpu_lines"))
 
 
 def cpu_sample_running_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every typed CPU sample with a usage, in arrival order: the host's peak so far."""
     samples = read_feed(spark, data_dir, "cpu_samples").where(F.col("usage").isNotNull())
-    return running_peak(samples)
+    return running_peak(samples, width=seq_width(spark, data_dir, "cpu_samples"))
 
 
 def cpu_peak_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,13 +197,13 @@ def traffic_count_windows(spark: SparkSession, data_dir: str, n: int = 5) -> Dat
     """Byte totals of every ``n`` consecutive rows per channel in arrival order."""
     rows = read_feed(spark, data_dir, "traffic_samples")
     return count_windows(
-        rows, "channel", n, bytes=F.coalesce(F.sum("bytes"), F.lit(0)).cast("long")
+        rows, "channel", n, width=seq_width(spark, data_dir, "traffic_samples"), bytes=F.coalesce(F.sum("bytes"), F.lit(0)).cast("long")
     ).select("channel", "window_index", "first_seq", "last_seq", "bytes")
 
 
 def cpu_count_window_mean(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Mean usage of every ``n`` consecutive usable samples per host in arrival order."""
     rows = read_feed(spark, data_dir, "cpu_samples").where(F.col("usage").isNotNull())
-    return count_windows(rows, "host", n, mean_usage=F.avg("usage")).select(
+    return count_windows(rows, "host", n, width=seq_width(spark, data_dir, "cpu_samples"), mean_usage=F.avg("usage")).select(
         "host", "window_index", "first_seq", "last_seq", "mean_usage"
     )

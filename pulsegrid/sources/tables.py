@@ -86,6 +86,18 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def seq_width(spark: SparkSession, data_dir: str, name: str, rows_per_bucket: int | None = None) -> int:
+    """Bucket width of ``seq`` for the ordered scans over feed ``name``.
+
+    Only the ``seq`` column of the stored table is read (a one-column scan that
+    parquet footers can often answer), so a plan that parses or groups the feed
+    is not run a second time just to size its scan buckets.
+    """
+    from pulsegrid.operators.scan import DEFAULT_ROWS_PER_BUCKET, bucket_width
+
+    return bucket_width(read_feed(spark, data_dir, name).select("seq"), "seq", rows_per_bucket or DEFAULT_ROWS_PER_BUCKET)
+
+
 def read_feed_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of a folder of parquet files of feed ``name`` with its declared schema."""
     reader = spark.readStream.schema(SCHEMAS[name])
