@@ -106,6 +106,21 @@ def traffic_backtest(samples: DataFrame, rules: DataFrame, width: int | None = N
     )
 
 
+def write_rule_alerts(alerts: DataFrame, path: str) -> None:
+    """Write backtest alerts as a parquet table partitioned by ``rule_id``.
+
+    Each rule's alerts land in their own folder, so a reader of one rule prunes
+    the others; dynamic partition overwrite replaces only the rules present.
+    """
+    (
+        alerts.repartition("rule_id")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("rule_id")
+        .parquet(path)
+    )
+
+
 def cpu_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windows where each CPU rule of the catalogue would have alerted."""
     return cpu_backtest(

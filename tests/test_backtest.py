@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import statistics
 
@@ -82,3 +83,20 @@ def test_traffic_rules_match_replay(spark):
     for rule in RULES[3:]:
         expected.update(_brute(rows, rule))
     assert got == pytest.approx(expected, rel=1e-12)
+
+
+def test_rule_alerts_written_by_rule(spark, tmp_path):
+    from pulsegrid.plans.backtest import write_rule_alerts
+
+    rows = _feed(7)
+    samples = spark.createDataFrame(
+        [(s, utc(s), None if e is None else utc(e), k, "cpu0", v) for s, k, e, v in rows],
+        "seq bigint, arrival_time timestamp, event_time timestamp, host string, cpu string, usage double",
+    )
+    alerts = cpu_backtest(samples, spark.createDataFrame(RULES, RULE_SCHEMA))
+    path = str(tmp_path / "alerts")
+    write_rule_alerts(alerts, path)
+    back = spark.read.parquet(path)
+    assert back.count() == alerts.count()
+    assert {r.rule_id for r in back.select("rule_id").distinct().collect()} == {r.rule_id for r in alerts.select("rule_id").distinct().collect()}
+    assert all(name.startswith("rule_id=") for name in os.listdir(path) if not name.startswith(("_", ".")))

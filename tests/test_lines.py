@@ -29,6 +29,7 @@ def test_cpu_published_lines_keep_repeats(spark):
 
 
 def test_cpu_line_rule_on_odd_lines(spark):
+    # Malformed lines made up for the test.
     cases = {
         "": (False, "empty"),
         "1563452056 h cpu0": (False, "missing_token"),
@@ -93,6 +94,7 @@ def test_traffic_time_forms(spark):
 
 
 def test_traffic_bytes_forms(spark):
+    # Byte tokens, good and malformed, made up for the test.
     cases = {
         "2019-08-28T10:00 c 0": 0,
         "2019-08-28T10:00 c -42": -42,
