@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pulsegrid.functions.rates import compare, mbps
 from pulsegrid.operators.replay import FINAL_MAX_US, watermark_us, with_event_time_progress
 from pulsegrid.functions.timecols import MICROS
+from pulsegrid.operators.quantiles import median_from_histogram
 from pulsegrid.operators.windows import explode_windows, window_range
 from pulsegrid.sources.tables import read_feed, seq_width
 
@@ -71,11 +72,13 @@ def cpu_backtest(samples: DataFrame, rules: DataFrame, width: int | None = None)
         F.count(F.lit(1)).alias("_n")
     )
     windows = explode_windows(hist, F.col("_size"), F.col("_slide"))
-    stats = windows.where(fired()).groupBy(*RULE_COLUMNS, "host", "window_start", "window_end").agg(
-        (F.sum(F.col("usage") * F.col("_n")) / F.sum("_n")).alias("_mean"),
-        F.percentile("usage", 0.5, F.col("_n")).alias("_median"),
-        F.max("usage").alias("_max"),
-        F.sum("_n").alias("samples"),
+    stats = median_from_histogram(
+        windows.where(fired()),
+        [*RULE_COLUMNS, "host", "window_start", "window_end"],
+        "usage",
+        out="_median",
+        count="samples",
+        extra={"_mean": F.sum(F.col("usage") * F.col("_n")) / F.sum("_n"), "_max": F.max("usage")},
     )
     value = (
         F.when(F.col("statistic") == "mean", F.col("_mean"))

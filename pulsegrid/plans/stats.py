@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsegrid.operators.quantiles import exact_median
 from pulsegrid.operators.scan import running_scan
 from pulsegrid.operators.windows import tumbling
 from pulsegrid.plans.ingest import GOOD_CPU_LINES_SQL, parse_cpu_lines
@@ -137,10 +138,8 @@ def cpu_minute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cpu_minute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median usage over all cores per host per arrival-time minute (raw lines)."""
-    samples = parse_cpu_lines(read_feed(spark, data_dir, "cpu_lines"))
-    return window_stats(
-        samples, "host", "arrival_time", MINUTE, median_usage=F.median("usage"), samples=F.count("usage")
-    )
+    samples = tumbling(parse_cpu_lines(read_feed(spark, data_dir, "cpu_lines")), "arrival_time", MINUTE)
+    return exact_median(samples, ["host", "window_start", "window_end"], "usage", "median_usage", count="samples")
 
 
 def cpu_minute_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ import os
 import sys
 import tempfile
 import time
-from datetime import datetime, timezone
 
 import pytest
 
@@ -49,14 +48,3 @@ def data_root():
     if not root:
         pytest.skip("TEST_DATA_DIR is not set")
     return root
-
-
-def utc(seconds: float) -> datetime:
-    """UTC timestamp of epoch ``seconds``."""
-    return datetime.fromtimestamp(seconds, tz=timezone.utc)
-
-
-def lines_df(spark, lines, start=1_700_000_000, step=1.0):
-    """A raw-lines feed: ``seq`` in listed order, arrival one ``step`` apart."""
-    rows = [(i, utc(start + i * step), line) for i, line in enumerate(lines)]
-    return spark.createDataFrame(rows, "seq bigint, arrival_time timestamp, line string")

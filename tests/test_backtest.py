@@ -9,7 +9,7 @@ import statistics
 import pytest
 
 from brute import replay
-from conftest import utc
+from feeds import utc
 from pulsegrid.plans.backtest import cpu_backtest, traffic_backtest
 
 RULE_SCHEMA = (

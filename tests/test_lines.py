@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from conftest import lines_df
+from feeds import lines_df
 
 from pulsegrid.plans.ingest import classify_cpu_lines, classify_traffic_lines, parse_cpu_lines, parse_traffic_lines
 

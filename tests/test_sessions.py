@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from conftest import utc
+from feeds import utc
 from pulsegrid.operators.sessions import session_of_rows, sessions
 
 

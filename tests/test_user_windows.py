@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import utc
+from feeds import utc
 from pulsegrid.operators.user_windows import window_accumulate, window_process, window_reduce
 
 
