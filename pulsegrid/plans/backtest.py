@@ -113,15 +113,9 @@ def write_rule_alerts(alerts: DataFrame, path: str) -> None:
     """Write backtest alerts as a parquet table partitioned by ``rule_id``.
 
     Each rule's alerts land in their own folder, so a reader of one rule prunes
-    the others; dynamic partition overwrite replaces only the rules present.
+    the others. The table must not exist yet; nothing under ``path`` is removed.
     """
-    (
-        alerts.repartition("rule_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("rule_id")
-        .parquet(path)
-    )
+    alerts.repartition("rule_id").write.partitionBy("rule_id").parquet(path)
 
 
 def cpu_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,10 @@ restarted job resumes where it stopped without losing or repeating rows:
 * append-only results (typed rows, alerts, closed windows) go through Spark's
   file sink, whose commit log makes every micro-batch land exactly once;
 * results that revise earlier rows (per-key tables) go through ``foreachBatch``:
-  batch ``n`` is written to its own ``batch=n`` folder in overwrite mode, so a
-  batch replayed after a failure replaces its own output; the current table is
-  the latest row per key over all batches (:func:`read_upserted`).
+  batch ``n`` is written to its own ``batch=n`` folder, and a batch replayed
+  after a failure finds its folder already written and skips it, so nothing is
+  written twice and nothing is deleted; the current table is the latest row per
+  key over all batches (:func:`read_upserted`).
 
 The per-row logic is the same column code as the batch jobs. Windows on a stream
 use Spark's own ``window`` and watermark; note that Spark moves its watermark
@@ -70,8 +71,8 @@ def start_line_ingest(
     quarantine of malformed lines with their first reason, in one query.
 
     Each micro-batch is classified once and written to ``typed_path/batch=n`` and
-    ``quarantine_path/batch=n`` in overwrite mode, so a replayed batch replaces
-    its own files. Read the results with ``spark.read.parquet(path)``.
+    ``quarantine_path/batch=n``; a replayed batch whose folders exist is skipped.
+    Read the results with ``spark.read.parquet(path)``.
     """
     if feed == "cpu_lines":
         classify, good, rejected, columns = classify_cpu_lines, "good", "good", CPU_TYPED_COLUMNS
@@ -82,8 +83,8 @@ def start_line_ingest(
 
     def write_batch(raw: DataFrame, batch_id: int) -> None:
         batch = classify(raw).persist()
-        batch.where(F.col(good)).select(*columns).write.mode("overwrite").parquet(f"{typed_path}/batch={batch_id}")
-        batch.where(~F.col(rejected)).select("seq", "line", "reason").write.mode("overwrite").parquet(
+        batch.where(F.col(good)).select(*columns).write.mode("ignore").parquet(f"{typed_path}/batch={batch_id}")
+        batch.where(~F.col(rejected)).select("seq", "line", "reason").write.mode("ignore").parquet(
             f"{quarantine_path}/batch={batch_id}"
         )
         batch.unpersist()
@@ -216,7 +217,7 @@ def start_peak_table(
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+        batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("ignore").parquet(
             f"{table_path}/batch={batch_id}"
         )
 
