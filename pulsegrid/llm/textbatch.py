@@ -97,11 +97,11 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0][:n], _powers[1][:n]
 
 
-def range_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """64-bit hashes of byte ranges, equal for equal bytes wherever they lie."""
-    up, down = _power_tables(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(values[data] * up[:-1], out=sums[1:])
+def range_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit hashes of ranges of 64-bit values, equal for equal values wherever they lie."""
+    up, down = _power_tables(len(values) + 1)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * up[:-1], out=sums[1:])
     return mix((sums[end] - sums[start]) * down[start] + (end - start).astype(np.uint64) * _ODD)
 
 
@@ -117,7 +117,7 @@ def words(texts: Texts, letters: np.ndarray, fold: bool = True) -> Words:
     after[texts.ends] = False
     end = np.flatnonzero(inside & ~after[1:]) + 1
     text = np.searchsorted(texts.ends, start, "right")
-    return Words(text, start, end, range_hashes(texts.data, start, end, FOLDED_VALUES if fold else BYTE_VALUES), np.bincount(text, minlength=len(texts)))
+    return Words(text, start, end, range_hashes((FOLDED_VALUES if fold else BYTE_VALUES)[texts.data], start, end), np.bincount(text, minlength=len(texts)))
 
 
 def run_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
