@@ -11,8 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegrid.llm import bpe, decontaminate, language, line_windows
+from pulsegrid.llm import bpe, decontaminate, language, line_windows, url_templates
+from pulsegrid.llm.line_frequency import judge_quality
 from pulsegrid.llm.near_duplicates import near_duplicates
+from pulsegrid.llm.token_counts import token_counts
 
 BYTE_BPE = "byte_bpe_50k.json"
 
@@ -65,3 +67,34 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     network = language.learn(docs.where(~held_out()))
     found = docs.select("doc_id", held_out().alias("held_out"), language.language(spark, network, F.col("text")).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bytes and tokens, and whether it is over the usual context of 1,024."""
+    docs = table(spark, data_dir, "documents")
+    counted = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), token_counts(docs, vocabulary()).alias("n_tokens"))
+    return counted.select("*", (F.col("n_tokens") > 1024).alias("over_limit"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality measures, and whether it passes them and the line rule."""
+    return judge_quality(table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_removed"
+    )
+
+
+#: Hosts with path prefixes, and what holds for their pages whatever the labels say.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's host, path, fitting rule and verdict.
+
+    The number in a page's path is the id of the document taken from it, whose label says
+    whether the page is bad: toxic or of low quality.
+    """
+    pages = table(spark, data_dir, "pages").select("page_id", "url")
+    bad = table(spark, data_dir, "labels").select("doc_id", ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("bad"))
+    _, path = url_templates.host_and_path(F.col("url"))
+    source = pages.select("page_id", F.regexp_extract(path, r"/(\d{1,18})(?!\d)", 1).try_cast("bigint").alias("doc_id"))
+    return url_templates.judge_urls(pages, source.join(bad, "doc_id").select("page_id", "bad"), URL_RULES)
