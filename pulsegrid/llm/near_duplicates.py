@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType
+from pyspark.sql.window import Window
 
 from pulsegrid.llm.components import components
 from pulsegrid.llm.storage import settled
@@ -30,8 +31,8 @@ REGISTERS = 128
 BAND = 4
 #: Sketch scale: base of the logarithm, rate of the marks, largest register.
 BASE, RATE, TOP = 1.001, 20.0, 65535
-#: Candidates estimated below this are dropped: six standard errors under the threshold.
-LEAST_ESTIMATE = 0.5
+#: Candidates estimated below this are dropped: 4.4 standard errors under the threshold.
+LEAST_ESTIMATE = 0.58
 #: Ids of candidates are broadcast up to this many rows (16 bytes each); beyond, shuffled.
 MOST_BROADCAST = 1_000_000
 
@@ -145,25 +146,75 @@ def _shared_enough(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(out)
 
 
-def _confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) that are linked, judged on both full texts."""
+def _likely(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b) that may be linked by their sizes and sketches, with the estimate."""
     side = sketches.select("id", "n_shingles", "registers")
-    likely = (
+    return settled(
         pairs.join(side.toDF("a", "n_a", "registers_a"), "a").join(side.toDF("b", "n_b", "registers_b"), "b")
         .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * LEAST_SHARED)
-        .where(_estimated("registers_a", "registers_b", "n_a", "n_b") >= LEAST_ESTIMATE)
-        .select("a", "b").distinct()
+        .select("a", "b", _estimated("registers_a", "registers_b", "n_a", "n_b").alias("estimate"))
+        .where(F.col("estimate") >= LEAST_ESTIMATE).distinct()
     )
-    likely = settled(likely)
-    ids = settled(likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct())
-    if ids.count() <= MOST_BROADCAST:
-        texts = texts.join(F.broadcast(ids), "id", "left_semi")
+
+
+def _only(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts of ``ids``, without a shuffle of all texts where the ids are few."""
+    ids = settled(ids.distinct())
+    return texts.join(F.broadcast(ids) if ids.count() <= MOST_BROADCAST else ids, "id", "left_semi")
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b) that are linked, judged on both full texts."""
+    texts = _only(texts, pairs.select(F.col("a").alias("id")).union(pairs.select("b")))
     return settled(
-        likely.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+        pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
         .where(_shared_enough("text_a", "text_b")).select("a", "b").distinct()
     )
 
 
+def _across(pairs: DataFrame, parts: DataFrame) -> DataFrame:
+    """Those of ``pairs`` whose ends lie in different components so far."""
+    part = lambda end: parts.select(F.col("node").alias(end), F.col("component").alias(f"part_{end}"))
+    joined = pairs.join(part("a"), "a", "left").join(part("b"), "b", "left")
+    return joined.where(F.coalesce("part_a", "a") != F.coalesce("part_b", "b")).select("a", "b")
+
+
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for texts in slices(batch.column(1)):
+            text, value = shingles(texts)
+            size = np.bincount(text, minlength=len(texts))
+            for k in range(0, len(text), 100_000):
+                own = text[k : k + 100_000]
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(own + texts.first)), pa.array(size[own]), pa.array(value[k : k + 100_000].view(np.int64))], ["id", "n", "shingle"])
+
+
+def _sharing_rare(texts: DataFrame, parts: DataFrame) -> DataFrame:
+    """All pairs (a, b) across ``parts`` that can be linked: they share one of their rarest shingles.
+
+    Shingles are ordered by the documents that have them, the rarest first. From the first
+    one that two sets share, the rest of either bounds what they can have in common. So a
+    document with many shingles of its own meets nobody over the common ones behind them.
+    """
+    id_type = texts.schema["id"].dataType.simpleString()
+    rows = settled(_only(texts, parts.select("id")).mapInArrow(_shingle_rows, f"id {id_type}, n long, shingle long"))
+    ranked = rows.join(rows.groupBy("shingle").agg(F.count("*").alias("documents"), F.min("n").alias("least_n")), "shingle").withColumn(
+        "rest", F.col("n") + 1 - F.row_number().over(Window.partitionBy("id").orderBy("documents", "shingle"))
+    )
+
+    def enough(common, n_a, n_b):
+        return common * (100 + LEAST_SHARED) >= (F.col(n_a) + F.col(n_b)) * LEAST_SHARED
+
+    rare = settled(ranked.where("documents > 1").where(enough(F.col("rest"), "n", "least_n")).join(parts, "id"))
+    met = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    rare = rare.join(met, "shingle", "left_semi").select("shingle", "id", "n", "rest", "component")
+    return (
+        rare.toDF("shingle", "a", "n_a", "rest_a", "part_a").join(rare.toDF("shingle", "b", "n_b", "rest_b", "part_b"), "shingle")
+        .where("a > b and part_a != part_b").where(enough(F.least("rest_a", "rest_b"), "n_a", "n_b"))
+        .select("a", "b").distinct()
+    )
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Classes of near-duplicate documents: id, n_shingles, component_id and kept.
 
@@ -174,8 +225,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     its largest set. Rows without an id stay, each alone.
 
     Equal sets are merged before any pair is formed. Within a band's bucket, all documents
-    are first compared with its smallest id only. Pairs of the rest matter just where that
-    left a bucket in several components, so a bucket of near copies stays linear.
+    are first compared with the one that meets most others in all its buckets, as the
+    original of many copies does: each document with its likeliest such partner, then with
+    those that are in other components still. Where a
+    bucket keeps several components, its documents are compared across them by their
+    rarest shingles. So neither a group of near copies nor the documents around a common
+    passage are paired all with all, and no link between components is missed.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
@@ -186,20 +241,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     distinct = sketches.join(copies.withColumnRenamed("first", "id"), ["id", "n_shingles", "set_hash"], "left_semi")
 
     member = distinct.select("id", F.explode("bands").alias("bucket"))
-    hubs = member.groupBy("bucket").agg(F.min("id").alias("hub"), F.count("*").alias("size")).where("size > 1")
+    sizes = member.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    member = settled(member.join(sizes, "bucket"))
+    central = member.join(member.groupBy("id").agg(F.sum("size").alias("company")), "id")
+    hubs = central.groupBy("bucket").agg(F.max_by("id", F.struct("company", "id")).alias("hub"))
     shared = settled(member.join(hubs, "bucket"))
-    links = _confirmed(shared.where("id > hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), distinct, texts)
+    near = _likely(shared.where("id != hub").select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b")).distinct(), distinct)
+    links = _confirmed(near.groupBy("a").agg(F.max_by("b", F.struct("estimate", "b")).alias("b")), texts)
+    links = settled(links.union(_confirmed(_across(near, components(links)), texts)))
 
-    linked = components(links)
-    parts = shared.where("size > 2").join(linked.select(F.col("node").alias("id"), "component"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    parts = shared.where("size > 2").join(components(links).withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     split = parts.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
-    rest = parts.where("id > hub").join(split, "bucket", "left_semi").select("bucket", "id", "component")
-    across = (
-        rest.toDF("bucket", "a", "component_a").join(rest.toDF("bucket", "b", "component_b"), "bucket")
-        .where("a < b and component_a != component_b").select("a", "b").distinct()
-    )
-    links = links.union(_confirmed(across, distinct, texts))
-
+    rest = settled(parts.join(split, "bucket", "left_semi").select("id", "component").distinct())
+    links = links.union(_confirmed(_likely(_sharing_rare(texts, rest), distinct).select("a", "b"), texts))
     owner = same.groupBy("id").agg(F.min("first").alias("first"), F.collect_set("first").alias("all"))
     links = links.union(owner.where(F.size("all") > 1).select("first", F.explode("all")))
 
