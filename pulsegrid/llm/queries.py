@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pulsegrid.llm import bpe, decontaminate, language, line_windows, url_templates
 from pulsegrid.llm.line_frequency import judge_quality
 from pulsegrid.llm.near_duplicates import near_duplicates
+from pulsegrid.llm.repeated_bytes import drop_repeated_bytes
 from pulsegrid.llm.token_counts import token_counts
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -98,3 +99,10 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     _, path = url_templates.host_and_path(F.col("url"))
     source = pages.select("page_id", F.regexp_extract(path, r"/(\d{1,18})(?!\d)", 1).try_cast("bigint").alias("doc_id"))
     return url_templates.judge_urls(pages, source.join(bad, "doc_id").select("page_id", "bad"), URL_RULES)
+
+
+def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bytes, those removed as copies of earlier documents, and a digest of the rest."""
+    cut = drop_repeated_bytes(table(spark, data_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["first"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
