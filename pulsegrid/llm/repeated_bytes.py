@@ -33,6 +33,13 @@ SHALLOW_WORDS = 4
 MESSAGE = "part int, bucket int, content binary"
 
 
+def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Whether each value is in ``known``, which is sorted."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
 class Part:
     """The texts of one part in a fixed order, their anchors and the strings around each."""
 
@@ -83,7 +90,7 @@ class Part:
 
         A copy has the same strings around it as the anchor of a smaller document here.
         """
-        chosen = np.flatnonzero(np.isin(self.hash, repeated))
+        chosen = np.flatnonzero(among(self.hash, repeated))
         right, left = self.contexts(chosen)
         whole = np.concatenate([right, left, (self.at - self.low)[chosen, None].astype(np.uint8), (self.high - self.low)[chosen, None].astype(np.uint8)], 1)
         key = mix(np.pad(whole, ((0, 0), (0, -whole.shape[1] % 8))).view(np.uint64) + np.arange(-(-whole.shape[1] // 8), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -206,7 +213,7 @@ def _repeated(table: pa.Table) -> pa.Table:
     parts = [np.frombuffer(x.as_py(), "<u8") for x in table["content"]]
     every = np.sort(np.concatenate(parts))
     twice = np.unique(every[1:][every[1:] == every[:-1]])
-    own = [np.unique(x[np.isin(x, twice)]) for x in parts]
+    own = [np.unique(x[among(x, twice)]) for x in parts]
     some = np.array([len(x) > 0 for x in own])
     return _messages(table["part"].to_numpy()[some], 0, [x.tobytes() for x in own if len(x)])
 
@@ -272,7 +279,7 @@ def drop_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     def known(messages: pa.Table) -> np.ndarray:
         found = [np.frombuffer(x.as_py(), "<u8") for x, kind in zip(messages["content"], messages["bucket"].to_pylist(), strict=True) if kind == 0]
-        return np.concatenate(found or [np.zeros(0, np.uint64)])
+        return np.sort(np.concatenate(found or [np.zeros(0, np.uint64)]))
 
     def contexts(table: pa.Table, messages: pa.Table) -> pa.Table:
         part = Part(table)
