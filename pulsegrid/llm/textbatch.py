@@ -1,8 +1,8 @@
 """Texts of an Arrow batch as one byte buffer, with word positions and hashes in numpy.
 
 The operators on documents run inside Arrow tasks. Their working arrays take several
-times the size of the text they cover, so a batch is cut into slices of about two
-megabytes first; one longer text makes a slice of its own and is never cut.
+times the size of the text they cover, so a batch is cut into slices of about half a
+megabyte first; one longer text makes a slice of its own and is never cut.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0x5851F42D4C957F2D
