@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 
 #: How byte-level vocabularies split text into words.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Most entries in a worker's table of encoded words, and of its table of arcs.
-WORDS_KEPT, ARCS_KEPT = 400_000, 400_000
+#: Most entries in a worker's tables of encoded words, of their endings, and of arcs.
+WORDS_KEPT, ENDINGS_KEPT, ARCS_KEPT = 200_000, 100_000, 200_000
+#: Longer words, in bytes, are encoded on their own, without a table.
+LONG_WORD = 64
 
 
 def visible_bytes() -> dict[str, int]:
@@ -59,13 +61,17 @@ class TokenAutomaton:
         self.state = {self.labels[vocabulary[c]]: vocabulary[c] for c in stands_for if c in vocabulary}
         for time, pair in enumerate(said["model"]["merges"]):
             self._add_gadget(time, *(vocabulary[x] for x in (pair.split(" ") if isinstance(pair, str) else pair)))
-        # The longest label by its first four bytes; each token's longest label that begins it.
-        self.longest: dict[bytes, int] = {}
+        # Lengths of labels over four bytes by their first four; each token's longest label that begins it.
+        lengths: dict[bytes, set[int]] = {}
         self.shorter = [-1] * len(self.labels)
         for label, token in self.state.items():
-            self.longest[label[:4]] = max(len(label), self.longest.get(label[:4], 1))
+            if len(label) > 4:
+                lengths.setdefault(label[:4], set()).add(len(label))
             self.shorter[token] = next((self.state[label[:n]] for n in range(len(label) - 1, 0, -1) if label[:n] in self.state), -1)
-        self.arcs: dict[tuple[int, int], bool] = {}
+        self.lengths = {start: tuple(sorted(found, reverse=True)) for start, found in lengths.items()}
+        self.reach = max(map(len, self.state))
+        self.starts: dict[bytes, tuple[int, tuple[int, ...]]] = {}
+        self.arcs: dict[int, bool] = {}
 
     def _add_gadget(self, time: int, left: int, right: int) -> None:
         self.closed.setdefault((left, right), time)
@@ -94,56 +100,100 @@ class TokenAutomaton:
             else:
                 before, in_turn, b = self.born[b], True, self.left[b]
 
+    def longest(self, word: bytes) -> int:
+        """The token with the longest label that begins ``word``."""
+        start = word[:4]
+        known = self.starts.get(start)
+        if known is None:
+            if len(self.starts) >= ARCS_KEPT:
+                self.starts.clear()
+            short = next((self.state[start[:n]] for n in range(len(start), 0, -1) if start[:n] in self.state), None)
+            if short is None:
+                raise ValueError("the vocabulary lacks a byte of the text")
+            known = self.starts[start] = short, self.lengths.get(start, ())
+        for n in known[1]:
+            if n <= len(word) and (token := self.state.get(word[:n])) is not None:
+                return token
+        return known[0]
+
+    def leads(self, a: int, b: int) -> bool:
+        """Whether the arc from token a to token b is open, from the table if it is there."""
+        arc = a << 32 | b
+        way = self.arcs.get(arc)
+        if way is None:
+            if len(self.arcs) >= ARCS_KEPT:
+                self.arcs.clear()
+            way = self.arcs[arc] = self._open(a, b)
+        return way
+
     def encode(self, word: bytes) -> list[int]:
         """The path that spells ``word``: the longest label first, back where no arc leads on."""
-        state, arcs, labels, shorter = self.state, self.arcs, self.labels, self.shorter
-        if word in state:
-            return [state[word]]
         path: list[int] = []
-        at, n, token, last = 0, len(word), None, -1
-        while at < n:
-            if token is None:
-                size = self.longest.get(word[at : at + 4], 3)
-                while (token := state.get(word[at : at + size])) is None and size:
-                    size -= 1
-            while token is not None and token >= 0 and path:
-                way = arcs.get((last, token))
-                if way is None:
-                    if len(arcs) >= ARCS_KEPT:
-                        arcs.clear()
-                    way = arcs[last, token] = self._open(last, token)
-                if way:
-                    break
-                token = shorter[token]
-            if token is not None and token >= 0:
+        at, token, last = 0, -1, -1
+        while at < len(word):
+            if token < 0:
+                token = self.longest(word[at : at + self.reach])
+            while token >= 0 and path and not self.leads(last, token):
+                token = self.shorter[token]
+            if token >= 0:
                 path.append(token)
-                at += len(labels[token])
-                last, token = token, None
-            elif path:
-                at -= len(labels[last])
-                token = shorter[path.pop()]
-                last = path[-1] if path else -1
+                at += len(self.labels[token])
+                last, token = token, -1
             else:
-                raise ValueError("the vocabulary lacks a byte of the text")
+                while token < 0:
+                    at -= len(self.labels[last])
+                    token = self.shorter[path.pop()]
+                    last = path[-1] if path else -1
         return path
 
 
 class EncodedWords(dict):
-    """Words to their tokens as little-endian 32-bit numbers, encoded on first use."""
+    """Words to their tokens as little-endian 32-bit numbers, encoded on first use.
+
+    A full table becomes the older one, from which words in use come back.
+    """
 
     def __init__(self, automaton: TokenAutomaton):
         super().__init__()
         self.automaton = automaton
         self.packed = [k.to_bytes(4, "little") for k in range(len(automaton.labels))]
+        self.older: dict[str, bytes] = {}
+        self.endings: dict[bytes, tuple[int, bytes]] = {}
 
     def __missing__(self, word: str) -> bytes:
-        found = b"".join(map(self.packed.__getitem__, self.automaton.encode(word.encode())))
-        if len(word) <= 64:
-            if len(self) >= WORDS_KEPT:
-                self.clear()
-            self[word] = found
+        spelled = word.encode()
+        if len(spelled) > LONG_WORD:
+            return b"".join(map(self.packed.__getitem__, self.automaton.encode(spelled)))
+        found = self.older.get(word)
+        if found is None:
+            found = self._path(spelled)[1]
+        if len(self) >= WORDS_KEPT:
+            self.older = dict(self)
+            self.clear()
+        self[word] = found
         return found
 
+    def _path(self, word: bytes) -> tuple[int, bytes]:
+        """The first token of a short word and all of them.
+
+        An ending has one path only. So the word starts with its longest label from which
+        an arc leads to the first token of what remains, and common endings are looked up.
+        """
+        auto = self.automaton
+        token = auto.longest(word)
+        while True:
+            rest = word[len(auto.labels[token]) :]
+            if not rest:
+                return token, self.packed[token]
+            ending = self.endings.get(rest)
+            if ending is None:
+                if len(self.endings) >= ENDINGS_KEPT:
+                    self.endings.clear()
+                ending = self.endings[rest] = self._path(rest)
+            if auto.leads(token, ending[0]):
+                return token, self.packed[token] + ending[1]
+            token = auto.shorter[token]
+
 
 class Codec:
     """Whole texts to token ids and back."""

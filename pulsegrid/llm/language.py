@@ -70,8 +70,11 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     return e / e.sum(1, keepdims=True)
 
 
-def fit(windows: np.ndarray, labels: list[str], epochs: int = 8, rate: float = 0.01) -> ByteNetwork:
-    """Train on windows of bytes (0 pads) by Adam on the cross-entropy, languages weighted alike."""
+def fit(windows: np.ndarray, labels: list[str], steps: int = 750, rate: float = 0.01) -> ByteNetwork:
+    """Train on windows of bytes (0 pads) by Adam on the cross-entropy, languages weighted alike.
+
+    Few windows are seen more often, so that a small table trains as long as a large one.
+    """
     languages = sorted(set(labels))
     target = np.searchsorted(languages, labels)
     rng = np.random.default_rng(7)
@@ -87,7 +90,7 @@ def fit(windows: np.ndarray, labels: list[str], epochs: int = 8, rate: float = 0
     weight = (len(target) / len(languages) / np.maximum(share, 1))[target].astype(np.float32)
     learned = [*net.filters.values(), net.bias, net.weights, net.offset]
     first, second, step = [np.zeros_like(x) for x in learned], [np.zeros_like(x) for x in learned], 0
-    for _ in range(epochs):
+    while step < steps:
         order = rng.permutation(len(windows))
         for chosen in np.array_split(order, max(1, len(order) // 64)):
             batch = windows[chosen]
