@@ -254,3 +254,17 @@ def decoded(spark: SparkSession, vocabulary_path: str, ids: Column) -> Column:
         return pa.array([None if not x.is_valid else codec.decode(x.as_py()).decode("utf-8", "replace") for x in column], pa.string())
 
     return decode(ids)
+
+
+def round_trip(spark: SparkSession, vocabulary_path: str, text: Column) -> Column:
+    """A struct of each text's ``ids`` and the ``text`` they decode to, by one worker in one go."""
+    shared = _broadcast(spark, vocabulary_path)
+
+    @F.arrow_udf("struct<ids: binary, text: string>")
+    def both(column: pa.Array) -> pa.Array:
+        codec = _codec(shared)
+        ids = pa.array((codec.encode(x.as_py() or "") for x in column), pa.binary(), size=len(column))
+        back = pa.array((codec.decode(x.as_py()).decode("utf-8", "replace") for x in ids), pa.string(), size=len(column))
+        return pa.StructArray.from_arrays([ids, back], ["ids", "text"])
+
+    return both(text)
