@@ -35,8 +35,8 @@ TRAFFIC_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}
 TRAFFIC_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSSSSS]XXX"
 DEFAULT_LOCAL_OFFSET = "+08:00"
 
-# Epoch seconds beyond this magnitude cannot be held as microsecond timestamps.
-_MAX_EPOCH_SECONDS = 9_000_000_000_000
+# The last whole second that a microsecond timestamp can hold, either side of 1970.
+_MAX_EPOCH_SECONDS = 9_223_372_036_854
 
 
 def tokens(line: Column | str = "line") -> Column:
@@ -78,7 +78,7 @@ def cpu_line_fields(line: Column | str = "line") -> dict[str, Column]:
     usage = F.when(good, trimmed.try_cast("double"))
     epoch_tok = _tok(toks, 0)
     epoch = F.when(_rlike(epoch_tok, CPU_EPOCH_PATTERN), epoch_tok.try_cast("long"))
-    event_time = F.when(F.abs(epoch) <= _MAX_EPOCH_SECONDS, F.timestamp_seconds(epoch))
+    event_time = F.when(epoch.between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS), F.timestamp_seconds(epoch))
     return {
         "good": good,
         "reason": reason,

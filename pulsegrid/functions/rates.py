@@ -36,3 +36,14 @@ def compare(value: Column, comparison: Column | str, limit) -> Column:
         .when(cmp == "<", strictly_below(value, limit))
         .otherwise(F.lit(False))
     )
+
+
+def byte_total(name: str) -> Column:
+    """Sum of a byte column as a 64-bit number; 0 when all values are null.
+
+    A sum beyond 64 bits becomes the largest such number (the smallest, if negative), so one
+    absurd report cannot stop a job for every channel.
+    """
+    rough = F.sum(F.col(name).cast("double"))
+    beyond = F.when(rough > 0, F.lit(2**63 - 1)).when(rough < 0, F.lit(-(2**63))).otherwise(F.lit(0))
+    return F.coalesce(F.try_sum(name), beyond.cast("long"))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.rates import mbps, strictly_above, strictly_below
+from pulsegrid.functions.rates import byte_total, mbps, strictly_above, strictly_below
 from pulsegrid.functions.render import double_text, tuple_text
 from pulsegrid.functions.timecols import local_date
 from pulsegrid.operators.windows import sliding_sums, tumbling
@@ -99,7 +99,7 @@ def arrival_minute_bytes(records: DataFrame, key: str = "channel", size_s: int =
     return (
         tumbling(records, "arrival_time", size_s)
         .groupBy(key, "window_start", "window_end")
-        .agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("bytes"), F.lit(0)).cast("long").alias("bytes"))
+        .agg(F.count(F.lit(1)).alias("rows"), byte_total("bytes").alias("bytes"))
     )
 
 
@@ -171,7 +171,7 @@ def bandwidth_event_minute_history(spark: SparkSession, data_dir: str) -> DataFr
     windows = (
         tumbling(samples, "event_time", MINUTE)
         .groupBy("channel", "window_start", "window_end")
-        .agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("bytes"), F.lit(0)).cast("long").alias("bytes"))
+        .agg(F.count(F.lit(1)).alias("rows"), byte_total("bytes").alias("bytes"))
     )
     return windows.select(
         "channel", "window_start", "window_end", "rows", "bytes", mbps("bytes", MINUTE).alias("mbps")
@@ -182,6 +182,6 @@ def traffic_local_day_volume(spark: SparkSession, data_dir: str, offset_hours: i
     """Rows, bytes and mean Mbps per channel and calendar day at a fixed UTC offset."""
     samples = read_feed(spark, data_dir, "traffic_samples").where(F.col("event_time").isNotNull())
     days = samples.groupBy("channel", local_date("event_time", offset_hours * 3600).alias("local_date")).agg(
-        F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("bytes"), F.lit(0)).cast("long").alias("bytes")
+        F.count(F.lit(1)).alias("rows"), byte_total("bytes").alias("bytes")
     )
     return days.select("channel", "local_date", "rows", "bytes", mbps("bytes", 86400).alias("mbps"))

@@ -33,11 +33,11 @@ def user_window_stats(df: DataFrame, key: str, value: str, size_s: int = MINUTE)
         accumulators={
             "n": F.count("value"),
             "total": F.sum("value"),
-            "total_sq": F.sum(F.col("value") * F.col("value")),
+            "stddev": F.stddev_pop("value"),
         },
         finish={
             "mean": F.col("total") / F.col("n"),
-            "stddev": F.sqrt(F.greatest(F.col("total_sq") / F.col("n") - F.pow(F.col("total") / F.col("n"), 2), F.lit(0.0))),
+            "stddev": F.col("stddev"),
         },
     )
     peak = window_reduce(rows, ["key"], "arrival_time", size_s, "value", lambda a, b: F.greatest(a, b), out="peak")

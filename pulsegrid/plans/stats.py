@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsegrid.functions.rates import byte_total
 from pulsegrid.operators.quantiles import exact_median
 from pulsegrid.operators.scan import running_scan
 from pulsegrid.operators.windows import tumbling
@@ -196,7 +197,7 @@ def traffic_count_windows(spark: SparkSession, data_dir: str, n: int = 5) -> Dat
     """Byte totals of every ``n`` consecutive rows per channel in arrival order."""
     rows = read_feed(spark, data_dir, "traffic_samples")
     return count_windows(
-        rows, "channel", n, width=seq_width(spark, data_dir, "traffic_samples"), bytes=F.coalesce(F.sum("bytes"), F.lit(0)).cast("long")
+        rows, "channel", n, width=seq_width(spark, data_dir, "traffic_samples"), bytes=byte_total("bytes")
     ).select("channel", "window_index", "first_seq", "last_seq", "bytes")
 
 

@@ -7,9 +7,9 @@ restarted job resumes where it stopped without losing or repeating rows:
 * append-only results (typed rows, alerts, closed windows) go through Spark's
   file sink, whose commit log makes every micro-batch land exactly once;
 * results that revise earlier rows (per-key tables) go through ``foreachBatch``:
-  batch ``n`` is written to its own ``batch=n`` folder, and a batch replayed
-  after a failure finds its folder already written and skips it, so nothing is
-  written twice and nothing is deleted; the current table is the latest row per
+  batch ``n`` is written to its own ``batch=n`` folder. A batch replayed after a
+  failure skips a folder that is complete and adds the missing rows to one that
+  is not, so nothing is lost, written twice or deleted; the current table is the latest row per
   key over all batches (:func:`read_upserted`).
 
 The per-row logic is the same column code as the batch jobs. Windows on a stream
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState
 
-from pulsegrid.functions.rates import mbps, strictly_above, strictly_below
+from pulsegrid.functions.rates import byte_total, mbps, strictly_above, strictly_below
 from pulsegrid.plans.ingest import (
     CPU_TYPED_COLUMNS,
     TRAFFIC_TYPED_COLUMNS,
@@ -50,6 +50,36 @@ def _start(df: DataFrame, path: str, checkpoint: str, available_now: bool) -> St
     return writer.start()
 
 
+def _write_once(batch: DataFrame, path: str, key: str) -> None:
+    """Write a micro-batch, or what an interrupted write of it left out.
+
+    A finished write has its ``_SUCCESS`` file. Without it, the rows that are there
+    already are known by ``key``, which is unique within a batch.
+    """
+    spark = batch.sparkSession
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(spark._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")):
+        return
+    if files.exists(folder) and any(f.getPath().getName().endswith(".parquet") for f in files.listStatus(folder)):
+        batch = batch.join(spark.read.schema(batch.schema).parquet(path).select(key), key, "left_anti").select(batch.columns)
+    batch.write.mode("append").parquet(path)
+
+
+def _refuse_foreign_batches(spark: SparkSession, checkpoint: str, *paths: str) -> None:
+    """A new checkpoint counts its batches from 0 and would take those of an older one for its own."""
+    Path = spark._jvm.org.apache.hadoop.fs.Path
+    conf = spark._jsc.hadoopConfiguration()
+    started = Path(checkpoint, "offsets")
+    if started.getFileSystem(conf).exists(started):
+        return
+    for path in paths:
+        folder = Path(path)
+        files = folder.getFileSystem(conf)
+        if any(files.exists(Path(f.getPath(), "_SUCCESS")) for f in files.globStatus(Path(folder, "batch=*")) or []):
+            raise ValueError(f"{path} has batches of another checkpoint; continue with that one or choose another folder")
+
+
 def _lines(spark: SparkSession, source: str, feed: str, max_files_per_trigger: int | None) -> DataFrame:
     return read_feed_stream(spark, source, feed, max_files_per_trigger)
 
@@ -71,7 +101,8 @@ def start_line_ingest(
     quarantine of malformed lines with their first reason, in one query.
 
     Each micro-batch is classified once and written to ``typed_path/batch=n`` and
-    ``quarantine_path/batch=n``; a replayed batch whose folders exist is skipped.
+    ``quarantine_path/batch=n``, each exactly once, also after an interrupted write.
+    A new checkpoint needs folders without batches.
     Read the results with ``spark.read.parquet(path)``.
     """
     if feed == "cpu_lines":
@@ -83,12 +114,12 @@ def start_line_ingest(
 
     def write_batch(raw: DataFrame, batch_id: int) -> None:
         batch = classify(raw).persist()
-        batch.where(F.col(good)).select(*columns).write.mode("ignore").parquet(f"{typed_path}/batch={batch_id}")
-        batch.where(~F.col(rejected)).select("seq", "line", "reason").write.mode("ignore").parquet(
-            f"{quarantine_path}/batch={batch_id}"
-        )
+        typed = batch.where(F.col(good)).select(*columns)
+        _write_once(typed, f"{typed_path}/batch={batch_id}", "seq")
+        _write_once(batch.where(~F.col(rejected)).select("seq", "line", "reason"), f"{quarantine_path}/batch={batch_id}", "seq")
         batch.unpersist()
 
+    _refuse_foreign_batches(spark, checkpoint, typed_path, quarantine_path)
     lines = _lines(spark, source, feed, max_files_per_trigger)
     writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if available_now:
@@ -160,7 +191,7 @@ def start_bandwidth_minute_alert(
     raises a false low-bandwidth alert.
     """
     records = parse_traffic_lines(_lines(spark, source, "traffic_lines", max_files_per_trigger))
-    windows = arrival_window_stream(records, "channel", "1 minute", {"bytes": F.sum("bytes")})
+    windows = arrival_window_stream(records, "channel", "1 minute", {"bytes": byte_total("bytes")})
     alerts = windows.where(strictly_below(mbps("bytes", 60), limit))
     return _start(alerts, alerts_path, checkpoint, available_now)
 
@@ -183,7 +214,7 @@ def start_bandwidth_sliding_event_alert(
     windows = (
         records.withWatermark("event_time", delay)
         .groupBy("channel", F.window("event_time", size, slide).alias("w"))
-        .agg(F.sum("bytes").alias("bytes"))
+        .agg(byte_total("bytes").alias("bytes"))
     )
     rate = mbps("bytes", rate_seconds)
     alerts = windows.where(strictly_below(rate, limit)).select(
@@ -217,10 +248,9 @@ def start_peak_table(
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("ignore").parquet(
-            f"{table_path}/batch={batch_id}"
-        )
+        _write_once(batch.withColumn("batch", F.lit(batch_id).cast("long")), f"{table_path}/batch={batch_id}", "host")
 
+    _refuse_foreign_batches(spark, checkpoint, table_path)
     writer = peaks.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
