@@ -48,8 +48,8 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document (32-bit, little-endian), and the text they decode to."""
-    both = docs.select("doc_id", "lang", "source", bpe.round_trip(spark, queries.vocabulary(), F.col("text")).alias("both"))
-    return both.select("doc_id", "lang", "source", F.col("both.ids").alias("token_ids"), (F.octet_length("both.ids") / 4).cast("long").alias("n_tokens"), "both.text")
+    both = bpe.round_trip(docs.select("doc_id", "lang", "source", "text"), queries.vocabulary())
+    return both.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 
 STAGES = [

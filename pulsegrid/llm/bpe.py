@@ -12,13 +12,15 @@ from __future__ import annotations
 
 import hashlib
 import json
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 #: How byte-level vocabularies split text into words.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -26,6 +28,8 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 WORDS_KEPT, ENDINGS_KEPT, ARCS_KEPT = 200_000, 100_000, 200_000
 #: Longer words, in bytes, are encoded on their own, without a table.
 LONG_WORD = 64
+#: Texts whose tokens a worker holds before it hands them on.
+ROWS_AT_ONCE = 256
 
 
 def visible_bytes() -> dict[str, int]:
@@ -256,15 +260,25 @@ def decoded(spark: SparkSession, vocabulary_path: str, ids: Column) -> Column:
     return decode(ids)
 
 
-def round_trip(spark: SparkSession, vocabulary_path: str, text: Column) -> Column:
-    """A struct of each text's ``ids`` and the ``text`` they decode to, by one worker in one go."""
-    shared = _broadcast(spark, vocabulary_path)
+def round_trip(docs: DataFrame, vocabulary_path: str, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``token_ids``, and as text what these decode to.
 
-    @F.arrow_udf("struct<ids: binary, text: string>")
-    def both(column: pa.Array) -> pa.Array:
-        codec = _codec(shared)
-        ids = pa.array((codec.encode(x.as_py() or "") for x in column), pa.binary(), size=len(column))
-        back = pa.array((codec.decode(x.as_py()).decode("utf-8", "replace") for x in ids), pa.string(), size=len(column))
-        return pa.StructArray.from_arrays([ids, back], ["ids", "text"])
+    Ids are little-endian 32-bit numbers in a binary. A null text has no tokens and becomes
+    empty. Results leave the worker a few rows at a time, so their size does not add up.
+    """
+    shared = _broadcast(docs.sparkSession, vocabulary_path)
+    rows = docs.drop("token_ids") if text_col != "token_ids" else docs
+    schema = StructType([*rows.schema.fields, StructField("token_ids", BinaryType())])
+    place = rows.columns.index(text_col)
 
-    return both(text)
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(shared)
+        for batch in batches:
+            for first in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(first, ROWS_AT_ONCE)
+                ids = [codec.encode(x.as_py() or "") for x in part.column(place)]
+                text = pa.array([codec.decode(x).decode("utf-8", "replace") for x in ids], pa.string())
+                columns = [text if k == place else part.column(k) for k in range(part.num_columns)]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(ids, pa.binary())], schema.names)
+
+    return rows.mapInArrow(both, schema)

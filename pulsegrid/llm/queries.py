@@ -40,9 +40,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoding."""
-    docs = table(spark, data_dir, "documents")
-    both = docs.select("doc_id", bpe.round_trip(spark, vocabulary(), F.col("text")).alias("both")).select("doc_id", "both.*")
-    return both.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+    both = bpe.round_trip(table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary())
+    return both.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,8 +39,9 @@ def test_columns_round_trip_and_count(spark, library):
     expected = {k: library.encode(t or "", add_special_tokens=False).ids for k, t in enumerate(rows)}
     assert {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in back} == expected
     assert {r.doc_id: r.text for r in back} == {k: t or "" for k, t in enumerate(rows)}
-    once = docs.select("doc_id", bpe.round_trip(spark, PATH, F.col("text")).alias("both")).select("doc_id", "both.*")
-    assert {tuple(r) for r in once.collect()} == {tuple(r) for r in back}
+    once = bpe.round_trip(docs, PATH)
+    assert once.columns == [*docs.columns, "token_ids"]
+    assert {(r.doc_id, r.token_ids, r.text) for r in once.collect()} == {tuple(r) for r in back}
     counted = docs.select("doc_id", token_counts.token_counts(docs, PATH).alias("n")).collect()
     assert {r.doc_id: r.n for r in counted} == {k: len(v) for k, v in expected.items()}
 
