@@ -272,7 +272,7 @@ def round_trip(docs: DataFrame, vocabulary_path: str, text_col: str = "text") ->
     place = rows.columns.index(text_col)
 
     def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(shared)
+        codec = Codec(shared.value["description"])  # goes with the task, so idle workers hold no tables
         for batch in batches:
             for first in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(first, ROWS_AT_ONCE)
