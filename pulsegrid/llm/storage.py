@@ -6,6 +6,9 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+TEXTS_AT_ONCE = 1000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, which all executors share.
@@ -19,6 +22,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def settled(frame: DataFrame) -> DataFrame:
-    """``frame``, computed once and kept in the shared folder, so a lost executor loses nothing of it."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """``frame``, computed once and kept in the shared folder, so a lost executor loses nothing of it.
+
+    Python workers meanwhile get few rows at a time, as rows here hold whole texts, often two.
+    """
+    spark = frame.sparkSession
+    shared_folder(spark)
+    before = spark.conf.get(BATCH_ROWS)
+    spark.conf.set(BATCH_ROWS, min(int(before), TEXTS_AT_ONCE) if int(before) > 0 else TEXTS_AT_ONCE)
+    try:
+        return frame.checkpoint()
+    finally:
+        spark.conf.set(BATCH_ROWS, before)
