@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,13 +25,17 @@ def shared_folder(spark: SparkSession) -> str:
 def settled(frame: DataFrame) -> DataFrame:
     """``frame``, computed once and kept in the shared folder, so a lost executor loses nothing of it.
 
-    Python workers meanwhile get few rows at a time, as rows here hold whole texts, often two.
+    It is a written table rather than a checkpoint: later steps then read only the columns
+    they need, in parts that follow its size, and Spark knows when it is small enough to
+    broadcast. Python workers meanwhile get few rows at a time, as rows here hold whole
+    texts, often two.
     """
     spark = frame.sparkSession
-    shared_folder(spark)
+    path = f"{shared_folder(spark)}/table-{uuid.uuid4()}"
     before = spark.conf.get(BATCH_ROWS)
     spark.conf.set(BATCH_ROWS, min(int(before), TEXTS_AT_ONCE) if int(before) > 0 else TEXTS_AT_ONCE)
     try:
-        return frame.checkpoint()
+        frame.write.parquet(path)
     finally:
         spark.conf.set(BATCH_ROWS, before)
+    return spark.read.schema(frame.schema).parquet(path)
