@@ -33,8 +33,6 @@ BAND = 4
 BASE, RATE, TOP = 1.001, 20.0, 65535
 #: Candidates estimated below this are dropped: 4.4 standard errors under the threshold.
 LEAST_ESTIMATE = 0.58
-#: Ids of candidates are broadcast up to this many rows (16 bytes each); beyond, shuffled.
-MOST_BROADCAST = 1_000_000
 
 
 def shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -158,9 +156,8 @@ def _likely(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
 
 
 def _only(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """The texts of ``ids``, without a shuffle of all texts where the ids are few."""
-    ids = settled(ids.distinct())
-    return texts.join(F.broadcast(ids) if ids.count() <= MOST_BROADCAST else ids, "id", "left_semi")
+    """The texts of ``ids``. Spark knows the size of the written ids, and broadcasts few of them."""
+    return texts.join(settled(ids.distinct()), "id", "left_semi")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -172,6 +169,11 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
+def _followed(links: DataFrame) -> DataFrame:
+    """Where each document's one link (a, b) and then that of b lead: part of its component."""
+    return links.join(links.toDF("b", "c"), "b", "left").select(F.col("a").alias("node"), F.coalesce("c", "b").alias("component"))
+
+
 def _across(pairs: DataFrame, parts: DataFrame) -> DataFrame:
     """Those of ``pairs`` whose ends lie in different components so far."""
     part = lambda end: parts.select(F.col("node").alias(end), F.col("component").alias(f"part_{end}"))
@@ -248,12 +250,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = settled(member.join(hubs, "bucket"))
     near = _likely(shared.where("id != hub").select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b")).distinct(), distinct)
     links = _confirmed(near.groupBy("a").agg(F.max_by("b", F.struct("estimate", "b")).alias("b")), texts)
-    links = settled(links.union(_confirmed(_across(near, components(links)), texts)))
+    joined = components(links.union(_confirmed(_across(near, _followed(links)), texts)))
 
-    parts = shared.where("size > 2").join(components(links).withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    parts = shared.where("size > 2").join(joined.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     split = parts.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
     rest = settled(parts.join(split, "bucket", "left_semi").select("id", "component").distinct())
-    links = links.union(_confirmed(_likely(_sharing_rare(texts, rest), distinct).select("a", "b"), texts))
+    links = joined.toDF("a", "b").union(_confirmed(_likely(_sharing_rare(texts, rest), distinct).select("a", "b"), texts))
     owner = same.groupBy("id").agg(F.min("first").alias("first"), F.collect_set("first").alias("all"))
     links = links.union(owner.where(F.size("all") > 1).select("first", F.explode("all")))
 
