@@ -31,8 +31,7 @@ from pyspark.sql import functions as F
 CPU_NUMBER_PATTERN = r"^[ \t\r]*([+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)[ \t\r]*\z"
 CPU_EPOCH_PATTERN = r"^-?[0-9]+\z"
 TRAFFIC_BYTES_PATTERN = r"^[+-]?[0-9]+\z"
-TRAFFIC_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?\z"
-TRAFFIC_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSSSSS]XXX"
+TRAFFIC_TIME_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?\z"
 DEFAULT_LOCAL_OFFSET = "+08:00"
 
 # The last whole second that a microsecond timestamp can hold, either side of 1970.
@@ -106,12 +105,13 @@ def traffic_line_fields(line: Column | str = "line", offset: str = DEFAULT_LOCAL
     bytes_val = F.when(_rlike(bytes_tok, TRAFFIC_BYTES_PATTERN), bytes_tok.try_cast("long"))
     untimed_good = (n >= 3) & bytes_val.isNotNull()
     time_tok = _tok(toks, 0)
-    parsed = F.when(
+    # A cast needs seconds and costs far less than parsing by a format.
+    seconds = F.when(F.length(time_tok) > 16, F.substring(time_tok, 17, 3)).otherwise(":00")
+    whole_seconds = F.when(
         _rlike(time_tok, TRAFFIC_TIME_PATTERN),
-        F.try_to_timestamp(F.concat(time_tok, F.lit(offset)), F.lit(TRAFFIC_TIME_FORMAT)),
+        F.concat(F.substring(time_tok, 1, 16), seconds, F.lit(offset)).try_cast("timestamp"),
     )
-    whole_seconds = F.timestamp_seconds(F.unix_seconds(parsed))
-    timed_good = untimed_good & parsed.isNotNull()
+    timed_good = untimed_good & whole_seconds.isNotNull()
     reason = (
         F.when(c == "", F.lit("empty"))
         .when(n < 3, F.lit("missing_token"))

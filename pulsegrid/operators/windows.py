@@ -48,7 +48,11 @@ def window_range(
     if watermark_us is not None:
         k_open = first_open_window(watermark_us, size_s, slide_s)
         k_lo = F.when(watermark_us.isNull(), k_lo).otherwise(F.greatest(k_lo, k_open))
-    return df.withColumn("_k_lo", k_lo).withColumn("_k_hi", k_hi).where(F.col("_k_lo") <= F.col("_k_hi"))
+    ranged = df.withColumn("_k_lo", k_lo).withColumn("_k_hi", k_hi)
+    if watermark_us is None and not isinstance(size_s, Column) and not isinstance(slide_s, Column) and size_s >= slide_s:
+        # Every time has a window; a filter on the range would compute the time again.
+        return ranged.where(_c(time_col).isNotNull())
+    return ranged.where(F.col("_k_lo") <= F.col("_k_hi"))
 
 
 def explode_windows(df: DataFrame, size_s, slide_s, start: str = "window_start", end: str = "window_end") -> DataFrame:
@@ -110,7 +114,10 @@ def sliding_sums(
         *[F.sum(_c(e)).alias(o) for o, e in sums.items()],
         *[F.count(_c(e)).alias(o) for o, e in counts.items()],
     )
-    if not _is_tumbling(size_s, slide_s):
+    if _is_tumbling(size_s, slide_s):
+        # Each row has one window, so the panes are the windows.
+        windows = panes.withColumnRenamed("_k_hi", "_k")
+    else:
         # Panes of a key whose windows fall in the same block of window numbers go
         # to one task, so their overlapping copies are summed before the final
         # shuffle; its size then follows the number of windows, not panes times
@@ -118,13 +125,13 @@ def sliding_sums(
         # row count, so a hot key does not make a block large.
         block = F.floor(F.col("_k_hi") / F.lit(WINDOWS_PER_BLOCK))
         panes = panes.repartition(*extra_group, *keys, block)
-    copies = panes.select(
-        *extra_group, *keys, F.explode(F.sequence(F.col("_k_lo"), F.col("_k_hi"))).alias("_k"), *sums, *counts
-    )
-    windows = copies.groupBy(*extra_group, *keys, "_k").agg(
-        *[F.sum(o).alias(o) for o in sums],
-        *[F.sum(o).alias(o) for o in counts],
-    )
+        copies = panes.select(
+            *extra_group, *keys, F.explode(F.sequence(F.col("_k_lo"), F.col("_k_hi"))).alias("_k"), *sums, *counts
+        )
+        windows = copies.groupBy(*extra_group, *keys, "_k").agg(
+            *[F.sum(o).alias(o) for o in sums],
+            *[F.sum(o).alias(o) for o in counts],
+        )
     start_us = F.col("_k") * (_lit(slide_s) * MICROS)
     return windows.select(
         *extra_group,
