@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulsegrid.llm.storage import settled
+
 WINDOW_LINES = 3
 
 
@@ -32,7 +34,7 @@ def covered_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             F.element_at("lines", k + (WINDOW_LINES - 1))["at"].alias("last"),
         ),
     )
-    windows = lines.where(F.size("lines") >= WINDOW_LINES).select("id", F.explode(window).alias("w")).select("id", "w.*")
+    windows = settled(lines.where(F.size("lines") >= WINDOW_LINES).select("id", F.explode(window).alias("w")).select("id", "w.*"))
     kept = (
         windows.groupBy("window").agg(F.min(F.struct("id", "first")).alias("kept"), F.count("*").alias("copies"))
         .where("copies > 1").select("window", "kept")
