@@ -6,14 +6,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.llm.storage import settled
 from pulsegrid.llm.textbatch import BYTE_VALUES, NOT_SPACE, Texts, range_hashes, run_hashes, slices, words
 
-#: A line is boilerplate in more documents of its host than both of these allow.
-MOST_DOCUMENTS, MOST_SHARE = 20, 0.05
+#: A line is boilerplate in more different documents of its host than this, however large the host.
+MOST_DOCUMENTS = 20
 #: A document is depleted when boilerplate holds more than this share of its words.
 MOST_REMOVED = 0.5
 LEAST_WORDS = 50
@@ -74,13 +74,13 @@ def measure(texts: Texts) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray, np.
 
 def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for texts in slices(batch.column(2)):
+        for texts in slices(batch.column(3)):
             measures, (text, value, held) = measure(texts)
             offsets = np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32)
             lines = pa.StructArray.from_arrays([pa.array(value.view(np.int64)), pa.array(held, pa.int64())], ["line", "held"])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(k).slice(texts.first, len(texts)) for k in (0, 1)] + [pa.array(m, pa.int64()) for m in measures] + [pa.ListArray.from_arrays(offsets, lines)],
-                ["id", "host", *MEASURES, "lines"],
+                [batch.column(k).slice(texts.first, len(texts)) for k in (0, 1, 2)] + [pa.array(m, pa.int64()) for m in measures] + [pa.ListArray.from_arrays(offsets, lines)],
+                ["id", "host", "digest", *MEASURES, "lines"],
             )
 
 
@@ -89,23 +89,28 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     A document fails at once with under 50 words, or when repeated three-word windows hold
     over half of them. Otherwise lines that too many documents of its host share are
-    removed, and it is rejected if they held over half of its words. Each row counts as a
-    document of its own, whatever its id; documents without a host share one; a null text
+    removed, and it is rejected if they held over half of its words. Equal texts of a host
+    count once, so that copies of a document don't make its own lines boilerplate. Each row
+    is judged on its own, whatever its id; documents without a host share one; a null text
     has no words.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
-    schema = f"id {id_type}, host string, {', '.join(f'{m} long' for m in MEASURES)}, lines array<struct<line: long, held: long>>"
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"), F.col(text_col).alias("text"))
+    schema = f"id {id_type}, host string, digest long, {', '.join(f'{m} long' for m in MEASURES)}, lines array<struct<line: long, held: long>>"
+    host = F.coalesce(F.col(host_col).cast("string"), F.lit(""))
+    rows = docs.select(F.col(id_col).alias("id"), host.alias("host"), F.xxhash64(text_col).alias("digest"), F.col(text_col).alias("text"))
     measured = settled(rows.mapInArrow(_measured, schema).withColumn("row", F.monotonically_increasing_id()))
-    lines = measured.select("row", "host", F.explode("lines").alias("l")).select("row", "host", "l.*")
-    hosts = measured.groupBy("host").agg(F.count("*").alias("documents"))
-    common = (
-        lines.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > MOST_DOCUMENTS)
-        .join(hosts, "host").where(F.col("n") > F.col("documents") * MOST_SHARE).select("host", "line")
-    )
-    removed = lines.join(common, ["host", "line"]).groupBy("row").agg(F.sum("held").alias("n_removed"))
+    lines = measured.select("row", "host", "digest", F.explode("lines").alias("l")).select("row", "host", "digest", "l.*")
+
+    def over_limit(rows: DataFrame, documents: Column) -> DataFrame:
+        """Lines in too many documents; written, so that joining them can spread a very common one."""
+        return settled(rows.groupBy("host", "line").agg(documents.alias("n")).where(F.col("n") > MOST_DOCUMENTS).select("host", "line"))
+
+    # Few lines are in enough rows; only for those is it worth telling equal texts apart.
+    held = settled(lines.join(over_limit(lines, F.count("*")), ["host", "line"]))
+    common = over_limit(held, F.count_distinct("digest"))
+    removed = held.join(common, ["host", "line"]).groupBy("row").agg(F.sum("held").alias("n_removed"))
     failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50)
     return (
-        measured.drop("lines").join(removed, "row", "left").withColumn("n_removed", F.coalesce("n_removed", F.lit(0).cast("long")))
+        measured.drop("lines", "digest").join(removed, "row", "left").withColumn("n_removed", F.coalesce("n_removed", F.lit(0).cast("long")))
         .select(F.col("id").alias(id_col), *MEASURES, failed.alias("base_failed"), "n_removed", (~failed & (F.col("n_removed") <= F.col("n_words") * MOST_REMOVED)).alias("kept"))
     )

@@ -35,3 +35,13 @@ def test_documents_made_of_common_lines_go(spark):
     found = line_frequency.judge_quality(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
     assert {r.doc_id for r in found if not r.kept} == {0, 1, 2, 3, 4, None}
     assert {r.n_removed for r in found if r.doc_id is not None} == {0, 40}
+
+
+def test_line_limit_does_not_grow_with_the_host_and_copies_count_once(spark):
+    own = lambda k, n: " ".join(f"w{k}x{j}" for j in range(n))
+    notice, copied = own("notice", 40), f"{own('first', 40)}\n{own('second', 40)}"
+    rows = [(k, "a", f"{notice}\n{own(k, 20)}" if k < 21 else own(k, 60)) for k in range(600)]
+    rows += [(k, "a", copied) for k in range(600, 640)]
+    found = line_frequency.judge_quality(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    assert {r.doc_id: r.n_removed for r in found if r.n_removed} == dict.fromkeys(range(21), 40)
+    assert {r.doc_id for r in found if not r.kept} == set(range(21))
