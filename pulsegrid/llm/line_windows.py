@@ -1,4 +1,4 @@
-"""Removal of passages that repeat: windows of three consecutive lines, compared globally."""
+"""Removal of passages that repeat: windows of three consecutive lines, or of a whole shorter document, compared globally."""
 
 from __future__ import annotations
 
@@ -16,25 +16,25 @@ def covered_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Lines are split at ``\\n`` and compared without white space at their ends; blank lines
     don't count, but those inside a covered window go with it. The first occurrence of a
     window, by document id and then line number, stays; all later ones are covered, and
-    overlapping ones merge. Documents of fewer than three lines that aren't blank have no
-    window. A row whose id is null is left alone; rows that share an id count as one
+    overlapping ones merge. A document of only one or two lines that aren't blank has one
+    window over them all, which equals only that of another such document. A row whose id is null is left alone; rows that share an id count as one
     document, so neither removes lines of the other.
     """
     line = F.transform(F.split(F.col(text_col), "\n"), lambda x, k: F.struct(k.alias("at"), F.regexp_replace(x, r"^\s+|\s+$", "").alias("line")))
     lines = (
-        docs.where(F.col(id_col).isNotNull() & (F.instr(text_col, "\n") > 0))
+        docs.where(F.col(id_col).isNotNull())
         .select(F.col(id_col).alias("id"), F.filter(line, lambda x: x["line"] != "").alias("lines"))
         .select("id", F.transform("lines", lambda x: F.struct(x["at"].alias("at"), F.xxhash64(x["line"]).alias("hash"))).alias("lines"))
     )
     window = F.transform(
-        F.sequence(F.lit(1), F.size("lines") - (WINDOW_LINES - 1)),
+        F.sequence(F.lit(1), F.greatest(F.size("lines") - (WINDOW_LINES - 1), F.lit(1))),
         lambda k: F.struct(
-            F.xxhash64(*[F.element_at("lines", k + j)["hash"] for j in range(WINDOW_LINES)]).alias("window"),
+            F.xxhash64(*[F.coalesce(F.try_element_at("lines", k + j)["hash"], F.lit(0).cast("long")) for j in range(WINDOW_LINES)]).alias("window"),
             F.element_at("lines", k)["at"].alias("first"),
-            F.element_at("lines", k + (WINDOW_LINES - 1))["at"].alias("last"),
+            F.element_at("lines", F.least(k + (WINDOW_LINES - 1), F.size("lines")))["at"].alias("last"),
         ),
     )
-    windows = settled(lines.where(F.size("lines") >= WINDOW_LINES).select("id", F.explode(window).alias("w")).select("id", "w.*"))
+    windows = settled(lines.where(F.size("lines") > 0).select("id", F.explode(window).alias("w")).select("id", "w.*"))
     kept = (
         windows.groupBy("window").agg(F.min(F.struct("id", "first")).alias("kept"), F.count("*").alias("copies"))
         .where("copies > 1").select("window", "kept")

@@ -54,7 +54,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_line_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without passages of three lines that an earlier one has."""
+    """Each document's text without passages of three lines, or all of a shorter one, that came before."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text", F.size(F.split("text", "\n")).alias("n_lines"))
     left = F.when(F.col("text") == "", 0).otherwise(F.size(F.split("text", "\n")))
     return line_windows.drop_repeated_windows(docs).select("doc_id", "text", "n_lines", left.alias("n_lines_left"))

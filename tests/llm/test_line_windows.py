@@ -12,10 +12,10 @@ def brute(rows):
         lines = text.split("\n")
         filled = [(i, x.strip()) for i, x in enumerate(lines) if x.strip()]
         gone = set()
-        for j in range(len(filled) - 2):
+        for j in range(max(len(filled) - 2, min(len(filled), 1))):
             window = tuple(x for _, x in filled[j : j + 3])
             if seen.setdefault(window, (k, j)) != (k, j):
-                gone |= set(range(filled[j][0], filled[j + 2][0] + 1))
+                gone |= set(range(filled[j][0], filled[j : j + 3][-1][0] + 1))
         out[k] = "\n".join(x for i, x in enumerate(lines) if i not in gone)
     return out
 
@@ -32,3 +32,9 @@ def test_later_windows_go_and_other_columns_stay(spark):
 
 def test_empty_table(spark):
     assert drop_repeated_windows(documents(spark, [])).count() == 0
+
+
+def test_copies_of_one_or_two_lines_go(spark):
+    rows = ["one line", "one\ntwo", " one line\n", "one\n\n two \n", "two\none", "one", "one line\none\ntwo", "\n \n"]
+    left = {r.doc_id: r.text for r in drop_repeated_windows(documents(spark, rows)).collect()}
+    assert left == dict(enumerate(rows)) | {2: "", 3: ""}
