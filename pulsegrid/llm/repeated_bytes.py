@@ -8,6 +8,10 @@ quicksort on eight-byte characters to a depth of 32 bytes, then a blind trie for
 that still ties. Where two neighbours in this order first differ tells which strings are
 equal, and the smallest document that has a string keeps it.
 
+Around the edges of a passage that very many documents share, each has a context of its own.
+Contexts of such a crowded anchor are never brought together: each part sends hashes of the
+strings instead, every string once with its smallest document, and they are spread by string.
+
 Documents are handled in parts of a few megabytes. What parts tell each other are hashes of
 anchors, contexts of the shared ones, and the strings to remove.
 """
@@ -30,6 +34,10 @@ REACH = STRING - ANCHOR + 1
 #: Bytes of text in a part, and parts whose anchors or contexts one task compares at a time.
 PART_BYTES, HASH_PARTS, CONTEXT_PARTS = 3 << 20, 16, 4
 SHALLOW_WORDS = 4
+#: An anchor found more often than this is crowded.
+CROWDED = 10_000
+#: Low bits of an anchor's hash that make room for how often a part has it.
+COUNT_BITS = np.uint64(6)
 MESSAGE = "part int, bucket int, content binary"
 
 
@@ -58,6 +66,7 @@ class Part:
         """Anchor positions, first and last start of the strings that have each, and its hash."""
         last = self.ends - STRING
         if not len(last) or last.max(initial=-1) < 0 or not (last >= self.starts).any():
+            self.pieces = np.zeros(0, np.uint64)
             return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
         odd = np.uint64(0x9E3779B97F4A7C15)
         value, size = BYTE_VALUES[self.data], 1
@@ -67,8 +76,8 @@ class Part:
                 value = (value[:-size] * odd) ^ (value[size:] + (value[:-size] >> np.uint64(31)))
                 size *= 2
             joined = value if joined is None else value[: len(self.data) - ANCHOR + 1] * odd ^ joined[16:]
-        least = mix(joined)
-        hashes, at, size = least, np.arange(len(least), dtype=np.int32), 1
+        self.pieces = least = mix(joined)
+        at, size = np.arange(len(least), dtype=np.int32), 1
         while size < REACH:
             step = min(size, REACH - size)
             less = least[step:] < least[:-step]
@@ -83,7 +92,18 @@ class Part:
         anchor = at[start]
         new = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
         end = np.append(new[1:], len(start)) - 1
-        return anchor[new].astype(np.int64), start[new], start[end], hashes[anchor[new]]
+        return anchor[new].astype(np.int64), start[new], start[end], self.pieces[anchor[new]] >> COUNT_BITS << COUNT_BITS
+
+    def counted(self) -> np.ndarray:
+        """The hash of each anchor; its low bits tell if several documents have it, and twice the logarithm of its places, rounded up."""
+        order = np.lexsort((self.doc, self.hash))
+        value, doc = self.hash[order], self.doc[order]
+        new = np.ones(len(order), bool)
+        new[1:] = value[1:] != value[:-1]
+        first = np.flatnonzero(new)
+        end = np.append(first[1:], len(order))[: len(first)]
+        places = np.ceil(np.log2(end - first)).astype(np.uint64)
+        return value[first] | places << np.uint64(1) | (doc[end - 1] != doc[first]).astype(np.uint64)
 
     def shared(self, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Anchors with a repeated hash: those to compare elsewhere, and copies within the part.
@@ -103,6 +123,21 @@ class Part:
         copy = owner > owner[first]
         return np.sort(chosen[order[~copy]]), chosen[order[copy]]
 
+    def compared(self, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Anchors to compare by context, those to compare by string, and copies within the part."""
+        chosen, copies = self.shared(known >> COUNT_BITS << COUNT_BITS)
+        crowded = among(self.hash[chosen], known[known & np.uint64(1) > 0] - np.uint64(1))
+        return chosen[~crowded], chosen[crowded], copies
+
+    def strings(self, chosen: np.ndarray) -> np.ndarray:
+        """Every string around the anchors, by the hashes of the anchor and of all its bytes."""
+        n = self.high[chosen] - self.low[chosen] + 1
+        at = np.repeat(self.low[chosen] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        rows = np.zeros(len(at), HELD)
+        rows["anchor"], rows["id"], rows["at"] = np.repeat(self.hash[chosen], n), np.repeat(self.ids[self.doc[chosen]], n), at
+        rows["string"] = mix(self.pieces[at] + mix(self.pieces[at + ANCHOR] + mix(self.pieces[at + STRING - ANCHOR])))
+        return rows
+
     def contexts(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Bytes from each anchor on and, backwards, before it, as far as its strings reach."""
         padded = np.concatenate([np.zeros(REACH, np.uint8), self.data, np.zeros(STRING, np.uint8)])
@@ -194,6 +229,7 @@ def _split(bucket: np.ndarray, n: int) -> Iterator[tuple[int, np.ndarray]]:
 
 CONTEXT = np.dtype([("id", "<i8"), ("at", "<u4"), ("before", "u1"), ("strings", "u1"), ("right", "u1", STRING), ("left", "u1", REACH - 1)])
 REMOVED = np.dtype([("at", "<u4"), ("strings", "<u4")])
+HELD = np.dtype([("anchor", "<u8"), ("string", "<u8"), ("id", "<i8"), ("at", "<u4")])
 
 
 def _pack(rows: np.ndarray) -> bytes:
@@ -208,16 +244,43 @@ def _unpack(content: bytes, kind: np.dtype) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(plain, np.uint8).reshape(-1, n).T).view(kind).reshape(-1)
 
 
-def _repeated(table: pa.Table) -> pa.Table:
-    """The hashes of a bucket that several documents have, for each part that has them."""
+def _repeated(table: pa.Table, most: int) -> pa.Table:
+    """The hashes of a bucket that several documents have, for each part that has them.
+
+    The lowest bit tells whether there are more than ``most`` places with it.
+    """
     parts = [np.frombuffer(x.as_py(), "<u8") for x in table["content"]]
     every = np.sort(np.concatenate(parts))
-    twice = np.unique(every[1:][every[1:] == every[:-1]])
-    own = [np.unique(x[among(x, twice)]) for x in parts]
+    anchor = every >> COUNT_BITS
+    new = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
+    several = np.add.reduceat(np.uint64(1) + (every & np.uint64(1)), new) > 1
+    crowded = np.add.reduceat(np.uint64(1) << (every >> np.uint64(1) & np.uint64(31)), new) > most
+    twice = anchor[new][several]
+    found = twice << COUNT_BITS | crowded[several].astype(np.uint64)
+    own = [found[np.searchsorted(twice, x[among(x, twice)])] for x in (part >> COUNT_BITS for part in parts)]
     some = np.array([len(x) > 0 for x in own])
     return _messages(table["part"].to_numpy()[some], 0, [x.tobytes() for x in own if len(x)])
 
 
+def by_string(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order by string and then document, and where in it the first row with the same string is."""
+    order = np.lexsort((rows["id"], rows["anchor"], rows["string"]))
+    string, anchor = rows["string"][order], rows["anchor"][order]
+    same = np.zeros(len(order), bool)
+    same[1:] = (string[1:] == string[:-1]) & (anchor[1:] == anchor[:-1])
+    return order, np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))
+
+
+def _held_before(table: pa.Table) -> pa.Table:
+    """Where each part first has those strings of a bucket that a smaller document of another part has."""
+    blocks = [_unpack(x.as_py(), HELD) for x in table["content"]]
+    rows, part = np.concatenate(blocks), np.repeat(table["part"].to_numpy(), [len(b) for b in blocks])
+    order, first = by_string(rows)
+    late = order[rows["id"][order] > rows["id"][order[first]]]
+    split = list(_split(part[late], int(part.max()) + 1))
+    return _messages([p for p, _ in split], 2, [rows["at"][late[own]].tobytes() for _, own in split])
+
+
 def _compared(table: pa.Table) -> pa.Table:
     """Which strings around the anchors of a bucket a smaller document has, by part."""
     blocks = [_unpack(x.as_py(), CONTEXT) for x in table["content"]]
@@ -266,15 +329,8 @@ def drop_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     def anchors(table: pa.Table) -> pa.Table:
         part = Part(table)
-        order = np.lexsort((part.doc, part.hash))
-        value, doc = part.hash[order], part.doc[order]
-        new = np.ones(len(order), bool)
-        new[1:] = (value[1:] != value[:-1]) | (doc[1:] != doc[:-1])
-        value = value[new]
-        few = np.ones(len(value), bool)  # once, or twice for several documents of this part
-        few[2:] = value[2:] != value[:-2]
-        value = value[few]
-        split = list(_split((value % np.uint64(hash_buckets)).astype(np.int64), hash_buckets))
+        value = part.counted()
+        split = list(_split(((value >> COUNT_BITS) % np.uint64(hash_buckets)).astype(np.int64), hash_buckets))
         return _messages(table["part"][0].as_py(), [b for b, _ in split], [value[own].tobytes() for _, own in split])
 
     def known(messages: pa.Table) -> np.ndarray:
@@ -283,18 +339,27 @@ def drop_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     def contexts(table: pa.Table, messages: pa.Table) -> pa.Table:
         part = Part(table)
-        chosen, _ = part.shared(known(messages))
+        chosen, crowded, _ = part.compared(known(messages))
         rows = np.zeros(len(chosen), CONTEXT)
         rows["id"], rows["at"] = part.ids[part.doc[chosen]], part.at[chosen]
         rows["before"], rows["strings"] = (part.at - part.low)[chosen], (part.high - part.low)[chosen]
         rows["right"], rows["left"] = part.contexts(chosen)
         split = list(_split((mix(part.hash[chosen]) % np.uint64(context_buckets)).astype(np.int64), context_buckets))
-        return _messages(table["part"][0].as_py() if len(table) else 0, [b for b, _ in split], [_pack(rows[own]) for _, own in split])
+        content = [_pack(rows[own]) for _, own in split]
+        strings = part.strings(crowded)
+        order, first = by_string(strings)
+        strings = strings[order[first == np.arange(len(first))]]
+        spread = list(_split((strings["string"] % np.uint64(context_buckets)).astype(np.int64), context_buckets))
+        content += [_pack(strings[own]) for _, own in spread]
+        return _messages(table["part"][0].as_py() if len(table) else 0, [b for b, _ in split] + [-1 - b for b, _ in spread], content)
+
+    def compared(table: pa.Table) -> pa.Table:
+        return _held_before(table) if table["bucket"][0].as_py() < 0 else _compared(table)
 
     def cut(table: pa.Table, messages: pa.Table) -> pa.Table:
         part = Part(table)
         starts = np.zeros(len(part.data) + 1, bool)
-        _, copies = part.shared(known(messages))
+        _, crowded, copies = part.compared(known(messages))
         for k in range(REACH):
             begin = part.low[copies] + k
             starts[begin[begin <= part.high[copies]]] = True
@@ -303,6 +368,12 @@ def drop_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 rows = _unpack(x.as_py(), REMOVED)
                 for before in range(REACH):
                     starts[rows["at"][rows["strings"] >> np.uint32(before) & np.uint32(1) > 0].astype(np.int64) - before] = True
+        late = [np.frombuffer(x.as_py(), "<u4") for x, kind in zip(messages["content"], messages["bucket"].to_pylist(), strict=True) if kind == 2]
+        strings = part.strings(crowded)
+        order, first = by_string(strings)
+        strings = strings[order]
+        gone = (strings["id"] > strings["id"][first]) | among(strings["at"][first], np.sort(np.concatenate(late or [np.zeros(0, np.uint32)])))
+        starts[strings["at"][gone]] = True
         begin = np.flatnonzero(starts)
         new = np.flatnonzero(np.concatenate([[True], (np.diff(begin) > STRING) | np.diff(np.searchsorted(part.ends, begin, "right")).astype(bool)])) if len(begin) else begin
         first, end = begin[new], begin[np.append(new[1:], len(begin)) - 1] + STRING if len(begin) else begin
@@ -320,8 +391,9 @@ def drop_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             "kept": pa.array([rest[kept[a] : kept[b]] for a, b in zip(part.starts, part.ends, strict=True)], pa.binary()),
         })
 
+    most = CROWDED
     by_part = texts.groupBy("part")
-    repeated = by_part.applyInArrow(anchors, MESSAGE).groupBy("bucket").applyInArrow(_repeated, MESSAGE)
-    removed = by_part.cogroup(repeated.groupBy("part")).applyInArrow(contexts, MESSAGE).groupBy("bucket").applyInArrow(_compared, MESSAGE)
+    repeated = by_part.applyInArrow(anchors, MESSAGE).groupBy("bucket").applyInArrow(lambda table: _repeated(table, most), MESSAGE)
+    removed = by_part.cogroup(repeated.groupBy("part")).applyInArrow(contexts, MESSAGE).groupBy("bucket").applyInArrow(compared, MESSAGE)
     done = by_part.cogroup(repeated.union(removed).groupBy("part")).applyInArrow(cut, f"id {id_type}, n_bytes long, spans array<struct<first: long, end: long>>, kept binary")
     return done.withColumnRenamed("id", id_col)

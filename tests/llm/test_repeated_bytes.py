@@ -28,6 +28,26 @@ def test_removal_equals_that_of_every_string(spark, monkeypatch):
     assert {r.doc_id: (r.n_bytes, [tuple(s) for s in r.spans], bytes(r.kept)) for r in found} == brute(rows)
 
 
+def test_contexts_of_a_crowded_anchor_are_not_brought_together(spark, monkeypatch):
+    compare, most = repeated_bytes._compared, 40
+
+    def bounded(table):
+        rows = np.concatenate([repeated_bytes._unpack(x.as_py(), repeated_bytes.CONTEXT) for x in table["content"]])
+        _, n = np.unique(rows["right"][:, : repeated_bytes.ANCHOR], axis=0, return_counts=True)
+        assert n.max() <= most
+        return compare(table)
+
+    monkeypatch.setattr(repeated_bytes, "_compared", bounded)
+    monkeypatch.setattr(repeated_bytes, "CROWDED", most, raising=False)
+    monkeypatch.setattr(repeated_bytes, "PART_BYTES", 20_000)
+    rng = random.Random(5)
+    own = lambda: "".join(rng.choice("abcdefgh") for _ in range(70))
+    passage = own()
+    rows = [*texts(), *(own() + passage + own() for _ in range(300)), passage * 3, None]
+    found = repeated_bytes.drop_repeated_bytes(documents(spark, rows)).collect()
+    assert {r.doc_id: (r.n_bytes, [tuple(s) for s in r.spans], bytes(r.kept)) for r in found} == brute(rows)
+
+
 def test_order_and_common_beginnings():
     rng = random.Random(4)
     strings = ["".join(rng.choice("ab") for _ in range(3)) + "c" * 36 + "".join(rng.choice("ab") for _ in range(11)) for _ in range(400)]
