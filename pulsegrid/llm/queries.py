@@ -6,16 +6,20 @@ texts. Vocabulary files lie in the folder that TOKENIZER_DIR names.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.llm import bpe, decontaminate, language, line_windows, url_templates
+from pulsegrid.llm.exact_duplicates import exact_duplicates
 from pulsegrid.llm.line_frequency import judge_quality
 from pulsegrid.llm.near_duplicates import near_duplicates
 from pulsegrid.llm.repeated_bytes import drop_repeated_bytes
+from pulsegrid.llm.resampling import resampled
 from pulsegrid.llm.token_counts import token_counts
+from pulsegrid.llm.vector_codes import compressed
 
 BYTE_BPE = "byte_bpe_50k.json"
 
@@ -104,3 +108,24 @@ def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = drop_repeated_bytes(table(spark, data_dir, "documents"))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["first"])
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its group of equal texts, of which the smallest id stays."""
+    return exact_duplicates(table(spark, data_dir, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's weight by the words of the benchmark, and the rank of those drawn."""
+    drawn = resampled(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's code and error, the error of all embeddings with its label, and a digest of the codebooks."""
+    codes, codebooks = compressed(table(spark, data_dir, "embeddings"), carry=["label"])
+    digest = hashlib.sha256(",".join(map(str, codebooks.reshape(-1).tolist())).encode()).hexdigest()
+    of_label = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return codes.join(of_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )

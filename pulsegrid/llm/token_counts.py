@@ -57,11 +57,11 @@ class Counts(dict):
 
     def learn(self, words: set[str]) -> None:
         """Count those of ``words`` that are new; a full cache first returns to the table."""
-        new = words.difference(self)
+        new = {w for w in words if w not in self}
         if len(self) + len(new) > WORKER_WORDS:
             self.clear()
             self.update(self.table)
-            new = words.difference(self)
+            new = {w for w in words if w not in self}
         rest = iter(new)
         while part := list(islice(rest, 10_000)):
             self.update(zip(part, (len(e.ids) for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)), strict=True))
