@@ -222,7 +222,7 @@ def compressed(
     forest = settled(checked.mapInArrow(_forest(parts), f"{lists}, vectors binary, orders array<binary>, nodes array<binary>"))
     firsts.sort(key=lambda r: (r["id"] is not None, r["id"]))
     start = _scaled(pa.array([r["vector"] for r in firsts], pa.list_(pa.float64()))) if firsts else np.zeros((0, length), np.int64)
-    codebooks = np.ascontiguousarray(start.reshape(len(firsts), parts, -1).swapaxes(0, 1))
+    codebooks = np.ascontiguousarray(start.reshape(len(firsts), parts, length // parts).swapaxes(0, 1))
     for _ in range(rounds if firsts else 0):
         codebooks = _moved(forest, codebooks)
     shared = vectors.sparkSession.sparkContext.broadcast(codebooks)
