@@ -1,7 +1,9 @@
 """From crawled documents to token ids, in five stages that each write their result.
 
 Every stage is a function of (spark, docs, data folder). ``docs`` has the columns of the
-documents table; all stages but the last return them again.
+documents table; all stages but the last return them again. An empty table passes through
+all stages. Documents with a null or blank text go in the first stage. Rows that repeat an
+id are judged together by the last three stages: they stay or go as one.
 """
 
 from __future__ import annotations
@@ -21,8 +23,13 @@ LEAST_SCORE = 0.5
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters or without a clear language."""
+    """Drop documents without letters or without a clear language.
+
+    If no document has a language label, none can be learned, and all with letters stay.
+    """
     network = language.learn(docs.where(~queries.held_out()))
+    if network is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.language(spark, network, F.col("text"))
     return docs.where(found["score"] >= LEAST_SCORE)
 
