@@ -136,10 +136,13 @@ def learn(labelled: DataFrame, text: str = "text", lang: str = "lang", id_col: s
 
     Of each, one window from a hashed place in the text reaches the trainer. Rows with a
     null text or language, or without text, are left out; with none left, there is no
-    network.
+    network. Only rows whose hash lies under a bound are sorted, about twice as many as
+    needed, so what reaches the driver does not grow with the table.
     """
     usable = labelled.where(F.col(lang).isNotNull() & (F.length(text) > 0))
+    share = min(1.0, 2 * most / max(usable.count(), 1))
     drawn = F.xxhash64(F.col(id_col), F.lit(1))
+    usable = usable.where(drawn <= int((2 * share - 1) * (2**63 - 1024)))
     place = F.pmod(F.xxhash64(F.col(id_col), F.lit(2)), F.greatest(F.length(text) - WINDOW, F.lit(0)) + 1).cast("int") + 1
     rows = (
         usable.select(drawn.alias("draw"), F.substring(F.col(text), place, F.lit(WINDOW)).alias("part"), F.col(lang).alias("label"))
