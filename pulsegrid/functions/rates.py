@@ -38,6 +38,18 @@ def compare(value: Column, comparison: Column | str, limit) -> Column:
     )
 
 
+def exact_total(value: Column) -> Column:
+    """Sum of whole numbers as a decimal, which cannot overflow; null when all values are null."""
+    return F.sum(value.cast("decimal(38,0)"))
+
+
+def saturated(total: Column) -> Column:
+    """A decimal total as a 64-bit number; one beyond becomes the largest or smallest such number."""
+    bound = lambda n: F.lit(str(n)).cast("decimal(38,0)")
+    inside = F.greatest(F.least(total, bound(2**63 - 1)), bound(-(2**63)))
+    return F.when(total.isNotNull(), inside).cast("long")
+
+
 def byte_total(name: str) -> Column:
     """Sum of a byte column as a 64-bit number; 0 when all values are null.
 

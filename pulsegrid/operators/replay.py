@@ -55,15 +55,25 @@ def with_event_time_progress(
     return scanned.drop("_event_us")
 
 
+def _delay_us(seconds) -> Column:
+    if isinstance(seconds, Column):
+        negative = F.raise_error(F.concat(F.lit("a watermark delay can't be negative: "), seconds.cast("string")))
+        return F.when(seconds < 0, negative.cast("long")).otherwise(seconds.cast("long") * MICROS)
+    if seconds < 0:
+        raise ValueError(f"a watermark delay can't be negative: {seconds}")
+    return F.lit(int(seconds) * MICROS)
+
+
 def watermark_us(delay_seconds) -> Column:
-    """Per-row watermark in epoch microseconds, from :func:`with_event_time_progress`."""
-    d = (delay_seconds if isinstance(delay_seconds, Column) else F.lit(int(delay_seconds))).cast("long")
-    return F.col(PREV_MAX_US) - d * MICROS
+    """Per-row watermark in epoch microseconds, from :func:`with_event_time_progress`.
+
+    A delay is a number or a column of seconds; a negative one is an error.
+    """
+    return F.col(PREV_MAX_US) - _delay_us(delay_seconds)
 
 
 def final_watermark_us(delay_seconds) -> Column:
-    d = (delay_seconds if isinstance(delay_seconds, Column) else F.lit(int(delay_seconds))).cast("long")
-    return F.col(FINAL_MAX_US) - d * MICROS
+    return F.col(FINAL_MAX_US) - _delay_us(delay_seconds)
 
 
 def with_replay_watermark(

@@ -17,6 +17,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsegrid.functions.rates import exact_total, saturated
 from pulsegrid.functions.timecols import MICROS
 from pulsegrid.operators.scan import bucket_width, running_scan
 
@@ -70,21 +71,22 @@ def sessions(
 ) -> DataFrame:
     """One row per session: ``session_start``, ``session_end``, row count and sums.
 
-    ``sums[out] = expr`` sums non-null ``expr`` (0 when none).
+    ``sums[out] = expr`` sums non-null whole numbers ``expr`` (0 when none; beyond 64
+    bits, the largest or smallest such number).
     """
     sums = dict(sums or {})
-    point_aggs = {f"_s_{o}": F.coalesce(F.sum(_c(e)), F.lit(0)) for o, e in sums.items()}
+    point_aggs = {f"_s_{o}": F.coalesce(exact_total(_c(e)), F.lit(0)) for o, e in sums.items()}
     points = session_points(df, keys, time_col, gap_s, point_aggs, width)
     return points.groupBy(*keys, "_session_t").agg(
         F.max("_t").alias("_last_t"),
         F.sum("_rows").alias(rows_name),
-        *[F.sum(f"_s_{o}").alias(o) for o in sums],
+        *[exact_total(F.col(f"_s_{o}")).alias(o) for o in sums],
     ).select(
         *keys,
         F.timestamp_micros(F.col("_session_t")).alias("session_start"),
         F.timestamp_micros(F.col("_last_t") + F.lit(gap_s * MICROS)).alias("session_end"),
         F.col(rows_name).cast("long").alias(rows_name),
-        *[F.col(o).cast("long").alias(o) for o in sums],
+        *[saturated(F.col(o)).alias(o) for o in sums],
     )
 
 

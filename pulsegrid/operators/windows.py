@@ -20,7 +20,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from pulsegrid.functions.rates import exact_total, saturated
 from pulsegrid.functions.timecols import MICROS, first_open_window, micros, window_index_range
 
 
@@ -102,7 +104,8 @@ def sliding_sums(
 ) -> DataFrame:
     """Per key and window: sums and non-null counts of the rows counted there.
 
-    ``sums[out] = expr`` sums ``expr`` (null when every value is null);
+    ``sums[out] = expr`` sums ``expr`` (null when every value is null; whole numbers
+    beyond 64 bits become the largest or smallest such number);
     ``counts[out] = expr`` counts non-null ``expr`` (``F.lit(1)`` counts rows).
     ``extra_group`` columns (for example a rule id carrying its own size and
     slide) are kept as grouping columns.
@@ -110,8 +113,9 @@ def sliding_sums(
     counts = dict(counts or {})
     ranged = window_range(df, time_col, size_s, slide_s, watermark_us)
     group = [*extra_group, *keys, "_k_lo", "_k_hi"]
+    whole = {o for o, e in sums.items() if isinstance(df.select(_c(e).alias("_")).schema["_"].dataType, IntegralType)}
     panes = ranged.groupBy(*group).agg(
-        *[F.sum(_c(e)).alias(o) for o, e in sums.items()],
+        *[(exact_total(_c(e)) if o in whole else F.sum(_c(e))).alias(o) for o, e in sums.items()],
         *[F.count(_c(e)).alias(o) for o, e in counts.items()],
     )
     if _is_tumbling(size_s, slide_s):
@@ -129,7 +133,7 @@ def sliding_sums(
             *extra_group, *keys, F.explode(F.sequence(F.col("_k_lo"), F.col("_k_hi"))).alias("_k"), *sums, *counts
         )
         windows = copies.groupBy(*extra_group, *keys, "_k").agg(
-            *[F.sum(o).alias(o) for o in sums],
+            *[(exact_total(F.col(o)) if o in whole else F.sum(o)).alias(o) for o in sums],
             *[F.sum(o).alias(o) for o in counts],
         )
     start_us = F.col("_k") * (_lit(slide_s) * MICROS)
@@ -138,7 +142,7 @@ def sliding_sums(
         *keys,
         F.timestamp_micros(start_us).alias("window_start"),
         F.timestamp_micros(start_us + _lit(size_s) * MICROS).alias("window_end"),
-        *sums,
+        *[saturated(F.col(o)).alias(o) if o in whole else o for o in sums],
         *counts,
     )
 

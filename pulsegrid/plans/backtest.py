@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.rates import compare, mbps
+from pulsegrid.functions.rates import compare, exact_total, mbps, saturated
 from pulsegrid.operators.replay import FINAL_MAX_US, watermark_us, with_event_time_progress
 from pulsegrid.functions.timecols import MICROS
 from pulsegrid.operators.quantiles import median_from_histogram
@@ -95,11 +95,11 @@ def cpu_backtest(samples: DataFrame, rules: DataFrame, width: int | None = None)
 def traffic_backtest(samples: DataFrame, rules: DataFrame, width: int | None = None) -> DataFrame:
     ranged = rule_windows(samples, feed_rules(rules, "traffic"), "traffic", width)
     panes = ranged.groupBy(*RULE_COLUMNS, FINAL_MAX_US, "channel", "_k_lo", "_k_hi").agg(
-        F.sum(F.coalesce(F.col("bytes"), F.lit(0))).alias("_bytes")
+        exact_total(F.coalesce(F.col("bytes"), F.lit(0))).alias("_bytes")
     )
     windows = explode_windows(panes, F.col("_size"), F.col("_slide"))
     sums = windows.where(fired()).groupBy(*RULE_COLUMNS, "channel", "window_start", "window_end").agg(
-        F.sum("_bytes").cast("long").alias("bytes")
+        saturated(exact_total(F.col("_bytes"))).alias("bytes")
     )
     rate = mbps("bytes", F.col("_rate"))
     return (
