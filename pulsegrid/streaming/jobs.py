@@ -20,13 +20,11 @@ can differ from the deterministic replay of :mod:`pulsegrid.operators.replay`.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
 from pulsegrid.functions.rates import byte_total, mbps, strictly_above, strictly_below
 from pulsegrid.plans.ingest import (
@@ -37,49 +35,15 @@ from pulsegrid.plans.ingest import (
     parse_cpu_lines,
     parse_traffic_lines,
 )
+from pulsegrid.plans.stats import peak_table, running_peak
+from pulsegrid.sources.keyed_table import IS_NEW, KeyedTable
 from pulsegrid.sources.tables import read_feed_stream
+from pulsegrid.streaming.sinks import refuse_foreign_batches, start, start_batches, write_once
 
 HIGH_USAGE_PERCENT = 90.0
 LOW_BANDWIDTH_MBPS = 100.0
 
 
-def _start(df: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = df.writeStream.format("parquet").outputMode("append").option("path", path).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
-def _write_once(batch: DataFrame, path: str, key: str) -> None:
-    """Write a micro-batch, or what an interrupted write of it left out.
-
-    A finished write has its ``_SUCCESS`` file. Without it, the rows that are there
-    already are known by ``key``, which is unique within a batch.
-    """
-    spark = batch.sparkSession
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    if files.exists(spark._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")):
-        return
-    if files.exists(folder) and any(f.getPath().getName().endswith(".parquet") for f in files.listStatus(folder)):
-        batch = batch.join(spark.read.schema(batch.schema).parquet(path).select(key), key, "left_anti").select(batch.columns)
-    batch.write.mode("append").parquet(path)
-
-
-def _refuse_foreign_batches(spark: SparkSession, checkpoint: str, *paths: str) -> None:
-    """A new checkpoint counts its batches from 0 and would take those of an older one for its own."""
-    Path = spark._jvm.org.apache.hadoop.fs.Path
-    conf = spark._jsc.hadoopConfiguration()
-    started = Path(checkpoint, "offsets")
-    if started.getFileSystem(conf).exists(started):
-        return
-    for path in paths:
-        folder = Path(path)
-        files = folder.getFileSystem(conf)
-        if any(files.exists(Path(f.getPath(), "_SUCCESS")) for f in files.globStatus(Path(folder, "batch=*")) or []):
-            raise ValueError(f"{path} has batches of another checkpoint; continue with that one or choose another folder")
-
-
 def _lines(spark: SparkSession, source: str, feed: str, max_files_per_trigger: int | None) -> DataFrame:
     return read_feed_stream(spark, source, feed, max_files_per_trigger)
 
@@ -115,16 +79,13 @@ def start_line_ingest(
     def write_batch(raw: DataFrame, batch_id: int) -> None:
         batch = classify(raw).persist()
         typed = batch.where(F.col(good)).select(*columns)
-        _write_once(typed, f"{typed_path}/batch={batch_id}", "seq")
-        _write_once(batch.where(~F.col(rejected)).select("seq", "line", "reason"), f"{quarantine_path}/batch={batch_id}", "seq")
+        write_once(typed, f"{typed_path}/batch={batch_id}", "seq")
+        write_once(batch.where(~F.col(rejected)).select("seq", "line", "reason"), f"{quarantine_path}/batch={batch_id}", "seq")
         batch.unpersist()
 
-    _refuse_foreign_batches(spark, checkpoint, typed_path, quarantine_path)
+    refuse_foreign_batches(spark, checkpoint, typed_path, quarantine_path)
     lines = _lines(spark, source, feed, max_files_per_trigger)
-    writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_batches(lines, write_batch, checkpoint, available_now)
 
 
 # ------------------------------------------------------------------ alerts
@@ -142,7 +103,7 @@ def start_cpu_high_usage_alert(
     """Every good CPU line with usage strictly above ``limit``, appended as it arrives."""
     samples = parse_cpu_lines(_lines(spark, source, "cpu_lines", max_files_per_trigger))
     alerts = samples.where(strictly_above(F.col("usage"), limit)).select("seq", "host", "cpu", "usage")
-    return _start(alerts, alerts_path, checkpoint, available_now)
+    return start(alerts, alerts_path, checkpoint, available_now)
 
 
 def arrival_window_stream(samples: DataFrame, key: str, size: str, aggs: dict[str, Column]) -> DataFrame:
@@ -173,7 +134,7 @@ def start_cpu_minute_stats(
     samples = parse_cpu_lines(_lines(spark, source, "cpu_lines", max_files_per_trigger))
     stat = {"mean_usage": F.avg("usage")} if statistic == "mean" else {"median_usage": F.median("usage")}
     windows = arrival_window_stream(samples, "host", "1 minute", {**stat, "samples": F.count("usage")})
-    return _start(windows, out_path, checkpoint, available_now)
+    return start(windows, out_path, checkpoint, available_now)
 
 
 def start_bandwidth_minute_alert(
@@ -193,7 +154,7 @@ def start_bandwidth_minute_alert(
     records = parse_traffic_lines(_lines(spark, source, "traffic_lines", max_files_per_trigger))
     windows = arrival_window_stream(records, "channel", "1 minute", {"bytes": byte_total("bytes")})
     alerts = windows.where(strictly_below(mbps("bytes", 60), limit))
-    return _start(alerts, alerts_path, checkpoint, available_now)
+    return start(alerts, alerts_path, checkpoint, available_now)
 
 
 def start_bandwidth_sliding_event_alert(
@@ -220,7 +181,7 @@ def start_bandwidth_sliding_event_alert(
     alerts = windows.where(strictly_below(rate, limit)).select(
         "channel", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), rate.alias("mbps")
     )
-    return _start(alerts, alerts_path, checkpoint, available_now)
+    return start(alerts, alerts_path, checkpoint, available_now)
 
 
 # ------------------------------------------------------------ keyed tables
@@ -248,13 +209,10 @@ def start_peak_table(
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _write_once(batch.withColumn("batch", F.lit(batch_id).cast("long")), f"{table_path}/batch={batch_id}", "host")
+        write_once(batch.withColumn("batch", F.lit(batch_id).cast("long")), f"{table_path}/batch={batch_id}", "host")
 
-    _refuse_foreign_batches(spark, checkpoint, table_path)
-    writer = peaks.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    refuse_foreign_batches(spark, checkpoint, table_path)
+    return start_batches(peaks, write_batch, checkpoint, available_now, "update")
 
 
 def read_upserted(spark: SparkSession, table_path: str, keys: Sequence[str]) -> DataFrame:
@@ -265,44 +223,6 @@ def read_upserted(spark: SparkSession, table_path: str, keys: Sequence[str]) ->
     return rows.withColumn("_rank", F.row_number().over(latest)).where("_rank = 1").drop("_rank", "batch")
 
 
-# Arrow turns NaN in a pandas column into null, so a NaN peak travels as a flag.
-_RUNNING_PEAK_OUT = "seq long, host string, cpu string, peak double, peak_is_nan boolean"
-_PEAK_STATE_SCHEMA = "cpu string, peak double, has_peak boolean"
-
-
-def _running_peak_state(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One output per row in seq order: the host's first core and its peak so far.
-
-    NaN ranks above every number, as in Spark's ordering; nulls are skipped.
-    """
-    rows = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="stable")
-    if state.exists:
-        first_cpu, peak, has_peak = state.get
-        if has_peak and peak is None:  # a NaN peak may come back from the state store as null
-            peak = float("nan")
-    else:
-        first_cpu, peak, has_peak = rows["cpu"].iloc[0], None, False
-    peaks = []
-    for value in rows["usage"].tolist():
-        if value is not None and value == value:
-            if not has_peak or (peak == peak and value > peak):
-                peak, has_peak = value, True
-        elif value is not None:  # NaN
-            peak, has_peak = float("nan"), True
-        peaks.append(peak if has_peak else None)
-    state.update((first_cpu, peak, has_peak))
-    is_nan = [p is not None and p != p for p in peaks]
-    yield pd.DataFrame(
-        {
-            "seq": rows["seq"].to_numpy(),
-            "host": key[0],
-            "cpu": first_cpu,
-            "peak": [None if n else p for p, n in zip(peaks, is_nan)],
-            "peak_is_nan": is_nan,
-        }
-    )
-
-
 def start_cpu_running_peak(
     spark: SparkSession,
     source: str,
@@ -311,16 +231,22 @@ def start_cpu_running_peak(
     available_now: bool = False,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """For every good CPU line: the host's peak so far and first core, appended.
+    """For every good CPU line: the host's peak so far and first core, appended to ``out_path/batch=n``.
 
-    Rows of one host within a micro-batch are handled in ``seq`` order by a state
-    function whose state is two values per host.
+    Within a micro-batch the peaks are the distributed scan of the batch job, which splits a
+    hot host. What a host carries on to the next batch is one row in a keyed table beside
+    the checkpoint. Files must arrive in ``seq`` order.
     """
-    samples = parse_cpu_lines(_lines(spark, source, "cpu_lines", max_files_per_trigger)).select("seq", "host", "cpu", "usage")
-    peaks = samples.groupBy("host").applyInPandasWithState(
-        _running_peak_state, _RUNNING_PEAK_OUT, _PEAK_STATE_SCHEMA, "append", "NoTimeout"
-    )
-    peaks = peaks.select(
-        "seq", "host", "cpu", F.when(F.col("peak_is_nan"), F.lit(float("nan"))).otherwise(F.col("peak")).alias("peak")
-    )
-    return _start(peaks, out_path, checkpoint, available_now)
+    carried = KeyedTable(spark, f"{checkpoint}-peaks", "host string, first_cpu string, peak_before double", ["host"])
+    earlier = {"first_cpu": F.max_by("first_cpu", ~F.col(IS_NEW)), "peak_before": F.max("peak_before")}
+
+    def write_batch(lines: DataFrame, batch_id: int) -> None:
+        samples = parse_cpu_lines(lines).persist()
+        found = running_peak(samples).join(carried.read(), "host", "left")
+        first = F.when(F.col("first_cpu").isNotNull(), F.col("first_cpu")).otherwise(F.col("cpu"))
+        write_once(found.select("seq", "host", first.alias("cpu"), F.greatest("peak", "peak_before").alias("peak")), f"{out_path}/batch={batch_id}", "seq")
+        carried.merge(peak_table(samples).select("host", F.col("cpu").alias("first_cpu"), F.col("peak").alias("peak_before")), earlier, ("stream", batch_id))
+        samples.unpersist()
+
+    refuse_foreign_batches(spark, checkpoint, out_path)
+    return start_batches(_lines(spark, source, "cpu_lines", max_files_per_trigger), write_batch, checkpoint, available_now)
