@@ -36,11 +36,13 @@ def with_event_time_progress(
     order_col: str = "seq",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     width: int | None = None,
+    earlier_us: int | None = None,
 ) -> DataFrame:
     """Keep rows with an event time and add the delay-free replay columns.
 
     ``_prev_max_event_us``: greatest event time (epoch microseconds) of earlier
     rows, null for the first row. ``_final_max_event_us``: greatest of all rows.
+    If ``df`` continues a feed, ``earlier_us`` is the greatest event time before it.
     """
     timed = df.where(F.col(time_col).isNotNull()).withColumn("_event_us", F.unix_micros(F.col(time_col)))
     scanned = running_scan(
@@ -52,6 +54,9 @@ def with_event_time_progress(
         rows_per_bucket=rows_per_bucket,
         width=width,
     )
+    if earlier_us is not None:
+        for name in (PREV_MAX_US, FINAL_MAX_US):
+            scanned = scanned.withColumn(name, F.greatest(name, F.lit(earlier_us).cast("long")))
     return scanned.drop("_event_us")
 
 

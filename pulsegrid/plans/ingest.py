@@ -192,18 +192,6 @@ def merge_traffic_feeds(lines: DataFrame, samples: DataFrame) -> DataFrame:
     return a.unionByName(b)
 
 
-def cpu_feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One keyed table of CPU samples from both CPU feeds."""
-    return merge_cpu_feeds(read_feed(spark, data_dir, "cpu_lines"), read_feed(spark, data_dir, "cpu_samples"))
-
-
-def traffic_feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One keyed table of traffic records from both traffic feeds."""
-    return merge_traffic_feeds(
-        read_feed(spark, data_dir, "traffic_lines"), read_feed(spark, data_dir, "traffic_samples")
-    )
-
-
 def typed_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows set aside before windows: no event time, or no measure."""
     cpu = typed_quarantine_reasons(read_feed(spark, data_dir, "cpu_samples"), "usage", "cpu")

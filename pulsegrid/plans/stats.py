@@ -105,8 +105,8 @@ def peak_table(samples: DataFrame, key: str = "host", value: str = "usage", orde
     )
 
 
-def count_windows(rows: DataFrame, key: str, n: int, order: str = "seq", width: int | None = None, **stats) -> DataFrame:
-    """Windows of ``n`` consecutive rows per key in ``order``; incomplete tails are withheld.
+def numbered_windows(rows: DataFrame, key: str, n: int, order: str = "seq", width: int | None = None, **stats) -> DataFrame:
+    """Windows of ``n`` consecutive rows per key in ``order``, with ``n_rows``: below ``n`` in a key's last window only.
 
     Window ``k`` holds rows ``n*k+1 .. n*k+n``. ``stats[out]`` are aggregates over
     the window's rows.
@@ -116,16 +116,19 @@ def count_windows(rows: DataFrame, key: str, n: int, order: str = "seq", width:
         numbered.withColumn("window_index", F.floor((F.col("_rn") - 1) / F.lit(n)).cast("long"))
         .groupBy(key, "window_index")
         .agg(
-            F.count(F.lit(1)).alias("_rows"),
+            F.count(F.lit(1)).alias("n_rows"),
             F.min(order).alias("first_seq"),
             F.max(order).alias("last_seq"),
             *[agg.alias(out) for out, agg in stats.items()],
         )
-        .where(F.col("_rows") == n)
-        .drop("_rows")
     )
 
 
+def count_windows(rows: DataFrame, key: str, n: int, order: str = "seq", width: int | None = None, **stats) -> DataFrame:
+    """The full ones of :func:`numbered_windows`; incomplete tails are withheld."""
+    return numbered_windows(rows, key, n, order, width, **stats).where(F.col("n_rows") == n).drop("n_rows")
+
+
 # ------------------------------------------------------------------ the jobs
 
 

@@ -98,6 +98,14 @@ def seq_width(spark: SparkSession, data_dir: str, name: str, rows_per_bucket: in
     return bucket_width(read_feed(spark, data_dir, name).select("seq"), "seq", rows_per_bucket or DEFAULT_ROWS_PER_BUCKET)
 
 
+def stream_source(data_dir: str, name: str) -> str:
+    """Table ``name`` as the source of a stream, whether it is a file or a folder.
+
+    Spark streams folders and patterns only; this pattern matches just the table.
+    """
+    return table_path(data_dir, name)[:-1] + "[t]"
+
+
 def read_feed_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of a folder of parquet files of feed ``name`` with its declared schema."""
     reader = spark.readStream.schema(SCHEMAS[name])

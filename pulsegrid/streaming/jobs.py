@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulsegrid.functions.rates import byte_total, mbps, strictly_above, strictly_below
+from pulsegrid.plans.alerts import alert_text, high_usage
 from pulsegrid.plans.ingest import (
     CPU_TYPED_COLUMNS,
     TRAFFIC_TYPED_COLUMNS,
@@ -106,6 +107,21 @@ def start_cpu_high_usage_alert(
     return start(alerts, alerts_path, checkpoint, available_now)
 
 
+def start_cpu_alert_lines(
+    spark: SparkSession,
+    source: str,
+    text_path: str,
+    checkpoint: str,
+    limit: float = HIGH_USAGE_PERCENT,
+    available_now: bool = False,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """The same alerts as ``(host,cpu,usage)`` lines, appended to a folder of text files."""
+    samples = parse_cpu_lines(_lines(spark, source, "cpu_lines", max_files_per_trigger))
+    text = alert_text(high_usage(samples, limit), "host", "cpu", "usage").select("text")
+    return start(text, text_path, checkpoint, available_now, "text")
+
+
 def arrival_window_stream(samples: DataFrame, key: str, size: str, aggs: dict[str, Column]) -> DataFrame:
     """Per key and arrival-time window, emitted once when the window has closed.
 
