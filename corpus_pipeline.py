@@ -8,15 +8,12 @@ id are judged together by the last three stages: they stay or go as one.
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.llm import bpe, decontaminate, language, line_windows, queries
 from pulsegrid.llm.near_duplicates import near_duplicates
-from pulsegrid.llm.storage import shared_folder
+from pulsegrid.sources.shared import new_folder
 
 #: Documents whose language is less certain than this go.
 LEAST_SCORE = 0.5
@@ -71,7 +68,7 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents table, each reading what the one before wrote."""
     docs = queries.table(spark, data_dir, "documents")
-    folder = f"{shared_folder(spark)}/corpus-{uuid.uuid4()}"
+    folder = new_folder(spark, "corpus")
     for k, (_, stage) in enumerate(STAGES):
         stage(spark, docs, data_dir).write.parquet(f"{folder}/{k}")
         docs = spark.read.parquet(f"{folder}/{k}")

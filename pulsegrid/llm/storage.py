@@ -2,26 +2,14 @@
 
 from __future__ import annotations
 
-import tempfile
-import uuid
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
+from pulsegrid.sources.shared import new_folder
 
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 TEXTS_AT_ONCE = 1000
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder, which all executors share.
-
-    Without a configured folder, as in a local session, a temporary one is set.
-    """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="checkpoints-"))
-    return context.getCheckpointDir()
-
-
 def settled(frame: DataFrame) -> DataFrame:
     """``frame``, computed once and kept in the shared folder, so a lost executor loses nothing of it.
 
@@ -31,7 +19,7 @@ def settled(frame: DataFrame) -> DataFrame:
     texts, often two.
     """
     spark = frame.sparkSession
-    path = f"{shared_folder(spark)}/table-{uuid.uuid4()}"
+    path = new_folder(spark, "table")
     before = spark.conf.get(BATCH_ROWS)
     spark.conf.set(BATCH_ROWS, min(int(before), TEXTS_AT_ONCE) if int(before) > 0 else TEXTS_AT_ONCE)
     try:
