@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import islice
 
 import pyarrow as pa
 import regex
@@ -19,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: How byte-level vocabularies split text into words.
-WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+from pulsegrid.llm.bpe import WORD
+
 #: Words in the broadcast table, words that a task proposes, words that a worker holds.
 TABLE_WORDS, TASK_WORDS, WORKER_WORDS = 20_000, 5_000, 400_000
 
@@ -55,16 +54,17 @@ class Counts(dict):
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True)))) if special else None
 
-    def learn(self, words: set[str]) -> None:
-        """Count those of ``words`` that are new; a full cache first returns to the table."""
-        new = {w for w in words if w not in self}
-        if len(self) + len(new) > WORKER_WORDS:
+    def __missing__(self, word: str) -> int:
+        """Encode a word on first sight; a full cache first returns to the table.
+
+        Words are encoded one by one: most texts have few new ones, and the tokenizer
+        starts its threads anew for each batch of words, however small.
+        """
+        if len(self) >= WORKER_WORDS:
             self.clear()
             self.update(self.table)
-            new = {w for w in words if w not in self}
-        rest = iter(new)
-        while part := list(islice(rest, 10_000)):
-            self.update(zip(part, (len(e.ids) for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)), strict=True))
+        n = self[word] = len(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        return n
 
     def of(self, text: str) -> int:
         """Tokens of ``text``; special tokens in it count as one, as the tokenizer has it."""
@@ -73,11 +73,7 @@ class Counts(dict):
         else:
             parts = self.special.split(text)
             n = len(parts) - 1
-        for part in parts:
-            words = WORD.findall(part)
-            self.learn(set(words))
-            n += sum(map(self.__getitem__, words))
-        return n
+        return n + sum(sum(map(self.__getitem__, WORD.findall(part))) for part in parts)
 
 
 _counts: dict[int, Counts] = {}
@@ -88,9 +84,8 @@ def token_counts(docs: DataFrame, vocabulary_path: str, text_col: str = "text")
     with open(vocabulary_path, encoding="utf-8") as f:
         description = f.read()
     words = common_words(docs, text_col)
-    table = Counts(description, {})
-    table.learn(set(words))
-    shared = docs.sparkSession.sparkContext.broadcast((description, dict(table)))
+    counts = Counts(description, {})
+    shared = docs.sparkSession.sparkContext.broadcast((description, {w: counts[w] for w in words}))
 
     @F.arrow_udf("long")
     def count(column: pa.Array) -> pa.Array:
