@@ -22,10 +22,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from pulsegrid.llm.textbatch import release_memory
+
 #: How byte-level vocabularies split text into words.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Most entries in a worker's tables of encoded words, of their endings, and of arcs.
-WORDS_KEPT, ENDINGS_KEPT, ARCS_KEPT = 200_000, 100_000, 200_000
+WORDS_KEPT, ENDINGS_KEPT, ARCS_KEPT = 100_000, 100_000, 200_000
 #: Longer words, in bytes, are encoded on their own, without a table.
 LONG_WORD = 64
 #: Texts whose tokens a worker holds before it hands them on.
@@ -273,6 +275,7 @@ def round_trip(docs: DataFrame, vocabulary_path: str, text_col: str = "text") ->
 
     def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec(shared.value["description"])  # goes with the task, so idle workers hold no tables
+        release_memory()
         for batch in batches:
             for first in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(first, ROWS_AT_ONCE)
@@ -280,5 +283,7 @@ def round_trip(docs: DataFrame, vocabulary_path: str, text_col: str = "text") ->
                 text = pa.array([codec.decode(x).decode("utf-8", "replace") for x in ids], pa.string())
                 columns = [text if k == place else part.column(k) for k in range(part.num_columns)]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(ids, pa.binary())], schema.names)
+        del codec
+        release_memory()
 
     return rows.mapInArrow(both, schema)

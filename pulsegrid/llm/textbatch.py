@@ -7,6 +7,7 @@ megabyte first; one longer text makes a slice of its own and is never cut.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -38,6 +39,18 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+#: Where the C library can, it hands freed memory back to the system.
+_TRIM = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
+
+def release_memory() -> None:
+    """Give back what freed arrays held. Python workers stay after their task, and the next
+    stages of a pipeline run beside them under the same memory limit."""
+    pa.default_memory_pool().release_unused()
+    if _TRIM is not None:
+        _TRIM(0)
+
+
 @dataclass
 class Texts:
     """Texts ``first`` to ``first + len(starts)`` of a column; a null text has no bytes."""
@@ -71,6 +84,8 @@ def slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[Texts]:
         ends = at[first : last + 1] - at[first]
         yield Texts(first, whole[at[first] : at[last]], ends[:-1], ends[1:])
         first = last
+    if at[-1] - at[0] > most:
+        release_memory()
 
 
 @dataclass
