@@ -10,16 +10,20 @@ Three forms, from most to least scalable:
   the window's values in ``seq`` order. The function must be associative: values
   are folded per ``seq`` range first and the partial results are folded again,
   so no group holds a whole hot window.
-* :func:`window_process` - a pandas function that sees a whole window at once
-  (key, bounds and all rows) and returns any number of rows. It runs through
-  ``applyInPandas``, one window per call, and therefore suits bounded windows.
+* :func:`window_batches` - a function that gets many whole windows at once, as pandas
+  columns with the edges between windows, and returns any number of rows. A window is
+  held whole in a worker's memory, so it suits bounded windows.
+* :func:`window_process` - the same with one call per window (key, bounds and all rows),
+  which is simpler to write and slower.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -79,17 +83,62 @@ def window_reduce(
     )
 
 
+def window_batches(
+    df: DataFrame,
+    keys: Sequence[str],
+    time_col: str,
+    size_s: int,
+    fn: Callable[[pd.DataFrame, np.ndarray], pd.DataFrame],
+    schema: StructType | str,
+    slide_s: int | None = None,
+) -> DataFrame:
+    """Call ``fn(rows, edges)`` with the rows of many whole windows, ordered by time within each.
+
+    Window ``i`` is ``rows[edges[i]:edges[i + 1]]``, its bounds are in ``window_start`` and
+    ``window_end``. ``fn`` returns a pandas DataFrame matching ``schema``.
+    """
+    windowed = assign_windows(df, time_col, size_s, slide_s)
+    place = F.row_number().over(Window.partitionBy(*keys, *WINDOW_COLUMNS).orderBy(time_col))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[pd.DataFrame] = []  # the last window so far, which the next batch may continue
+
+        def call(rows: pd.DataFrame, edges: np.ndarray) -> Iterator[pd.DataFrame]:
+            found = fn(rows.drop(columns="_place"), edges)
+            if len(found):
+                yield found
+
+        for batch in batches:
+            starts = np.flatnonzero(batch["_place"].to_numpy() == 1)
+            if not len(starts):
+                held.append(batch)
+                continue
+            whole = pd.concat([*held, batch[: starts[-1]]], ignore_index=True)
+            if len(whole):
+                yield from call(whole, np.append(np.flatnonzero(whole["_place"].to_numpy() == 1), len(whole)))
+            held = [batch[starts[-1] :]]
+        if held:
+            whole = pd.concat(held, ignore_index=True)
+            yield from call(whole, np.array([0, len(whole)]))
+
+    return windowed.withColumn("_place", place).mapInPandas(run, schema)
+
+
 def window_process(
     df: DataFrame,
     keys: Sequence[str],
     time_col: str,
     size_s: int,
-    fn: Callable,
+    fn: Callable[[pd.DataFrame], pd.DataFrame],
     schema: StructType | str,
     slide_s: int | None = None,
 ) -> DataFrame:
     """Call ``fn(pdf)`` once per key and window with all of the window's rows as a
     pandas DataFrame (bounds in ``window_start``/``window_end``); ``fn`` returns a
     pandas DataFrame matching ``schema``."""
-    windowed = assign_windows(df, time_col, size_s, slide_s)
-    return windowed.groupBy(*keys, *WINDOW_COLUMNS).applyInPandas(fn, schema)
+
+    def each(rows: pd.DataFrame, edges: np.ndarray) -> pd.DataFrame:
+        found = [fn(rows[a:b].reset_index(drop=True)) for a, b in zip(edges[:-1], edges[1:])]
+        return pd.concat([f for f in found if len(f)] or found[:1], ignore_index=True)
+
+    return window_batches(df, keys, time_col, size_s, each, schema, slide_s)

@@ -1,25 +1,25 @@
 """Rule backtests: replay the alert rule catalogue over stored typed feeds.
 
 Every rule of a feed is evaluated in one plan. The replay scan (greatest earlier
-event time) does not depend on a rule's delay, so it runs once per feed; the
-rows are then joined to the feed's rules, each with its own window length,
-slide, delay and threshold as columns.
+event time) does not depend on a rule's delay, so it runs once per feed. Rules have
+whole seconds only, so rows are then counted per key, second of event time and second of
+the greatest earlier event time, and only these counts meet the rules, each with its own
+window length, slide, delay and threshold as columns.
 
 The catalogue is small by nature; it is broadcast only after its size has been
-checked, otherwise the rules are joined by an ordinary shuffle join.
+checked. A larger one is joined by a shuffle that spreads the counts evenly.
 
-CPU statistics are computed over value histograms: rows are first counted per
-(rule, host, range of windows, usage), which is exact for mean, median and
-maximum and shrinks the data before the sliding copies are made.
+Means and maxima come from sums per range of windows. Only rules on the median need the
+number of rows per value.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.rates import compare, exact_total, mbps, saturated
-from pulsegrid.operators.replay import FINAL_MAX_US, watermark_us, with_event_time_progress
+from pulsegrid.operators.replay import FINAL_MAX_US, PREV_MAX_US, watermark_us, with_event_time_progress
 from pulsegrid.functions.timecols import MICROS
 from pulsegrid.operators.quantiles import median_from_histogram
 from pulsegrid.operators.windows import explode_windows, window_range
@@ -45,21 +45,26 @@ def feed_rules(rules: DataFrame, feed: str) -> DataFrame:
     )
 
 
-def join_rules(rows: DataFrame, rules: DataFrame, feed: str) -> DataFrame:
-    """Every row paired with every rule of its feed (an equi-join on the feed name)."""
-    n_rules = rules.count()
-    rules = rules.withColumn("_feed", F.lit(feed))
-    if n_rules <= MAX_BROADCAST_RULES:
-        rules = F.broadcast(rules)
-    return rows.withColumn("_feed", F.lit(feed)).join(rules, "_feed").drop("_feed")
+def join_rules(counts: DataFrame, rules: DataFrame) -> DataFrame:
+    """Every count paired with every rule. Each part of the counts has its own copy of the rules."""
+    small = rules.count() <= MAX_BROADCAST_RULES
+    parts = 1 if small else int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = rules.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    dealt = counts.withColumn("_part", F.pmod(F.xxhash64(*counts.columns), F.lit(parts)).cast("int"))
+    return dealt.join(F.broadcast(copies) if small else copies, "_part").drop("_part")
 
 
-def rule_windows(rows: DataFrame, rules: DataFrame, feed: str, width: int | None = None) -> DataFrame:
-    """Rows (with an event time) and the range of each rule's windows they count toward."""
-    prog = with_event_time_progress(rows, width=width)
-    paired = join_rules(prog, rules, feed)
-    wm = watermark_us(F.col("_delay"))
-    return window_range(paired, "event_time", F.col("_size"), F.col("_slide"), wm)
+def per_second(rows: DataFrame, keys: list[str], aggs: list[Column], width: int | None = None) -> DataFrame:
+    """``aggs`` per ``keys``, second of event time and second of the greatest earlier event time."""
+    second = lambda us: F.col(us) - F.pmod(F.col(us), F.lit(MICROS))
+    prog = with_event_time_progress(rows, width=width).withColumn("_us", F.unix_micros("event_time"))
+    times = [F.timestamp_micros(second("_us")).alias("event_time"), second(PREV_MAX_US).alias(PREV_MAX_US), second(FINAL_MAX_US).alias(FINAL_MAX_US)]
+    return prog.groupBy(*keys, *times).agg(*aggs)
+
+
+def rule_windows(counts: DataFrame, rules: DataFrame) -> DataFrame:
+    """Counts and the range of each rule's windows they belong to."""
+    return window_range(join_rules(counts, rules), "event_time", F.col("_size"), F.col("_slide"), watermark_us(F.col("_delay")))
 
 
 def fired(delay_col: str = "_delay") -> F.Column:
@@ -67,35 +72,31 @@ def fired(delay_col: str = "_delay") -> F.Column:
 
 
 def cpu_backtest(samples: DataFrame, rules: DataFrame, width: int | None = None) -> DataFrame:
-    ranged = rule_windows(samples, feed_rules(rules, "cpu"), "cpu", width).where(F.col("usage").isNotNull())
-    hist = ranged.groupBy(*RULE_COLUMNS, FINAL_MAX_US, "host", "_k_lo", "_k_hi", "usage").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    windows = explode_windows(hist, F.col("_size"), F.col("_slide"))
-    stats = median_from_histogram(
-        windows.where(fired()),
-        [*RULE_COLUMNS, "host", "window_start", "window_end"],
-        "usage",
-        out="_median",
-        count="samples",
-        extra={"_mean": F.sum(F.col("usage") * F.col("_n")) / F.sum("_n"), "_max": F.max("usage")},
+    """Fired windows in which a CPU rule's mean, median or maximum is past its threshold."""
+    timed = per_second(samples, ["host", "usage"], [F.count(F.lit(1)).alias("_n")], width).where(F.col("usage").isNotNull())
+    catalogue = feed_rules(rules, "cpu")
+    group = [*RULE_COLUMNS, "host", "window_start", "window_end"]
+    pane = [*RULE_COLUMNS, FINAL_MAX_US, "host", "_k_lo", "_k_hi"]
+
+    sums = rule_windows(timed, catalogue.where("statistic in ('mean', 'max')")).groupBy(*pane).agg(
+        F.sum(F.col("usage") * F.col("_n")).alias("_sum"), F.max("usage").alias("_max"), F.sum("_n").alias("_n")
     )
-    value = (
-        F.when(F.col("statistic") == "mean", F.col("_mean"))
-        .when(F.col("statistic") == "median", F.col("_median"))
-        .when(F.col("statistic") == "max", F.col("_max"))
+    summed = explode_windows(sums, F.col("_size"), F.col("_slide")).where(fired()).groupBy(*group).agg(
+        F.when(F.col("statistic") == "mean", F.sum("_sum") / F.sum("_n")).otherwise(F.max("_max")).alias("value"), F.sum("_n").alias("samples")
     )
+    values = rule_windows(timed, catalogue.where("statistic = 'median'")).groupBy(*pane, "usage").agg(F.sum("_n").alias("_n"))
+    medians = median_from_histogram(explode_windows(values, F.col("_size"), F.col("_slide")).where(fired()), group, "usage", out="value", count="samples")
     return (
-        stats.withColumn("value", value)
+        summed.unionByName(medians)
         .where(compare(F.col("value"), "comparison", F.col("threshold")))
         .select("rule_id", "host", "window_start", "window_end", "value", F.col("samples").cast("long"))
     )
 
 
 def traffic_backtest(samples: DataFrame, rules: DataFrame, width: int | None = None) -> DataFrame:
-    ranged = rule_windows(samples, feed_rules(rules, "traffic"), "traffic", width)
-    panes = ranged.groupBy(*RULE_COLUMNS, FINAL_MAX_US, "channel", "_k_lo", "_k_hi").agg(
-        exact_total(F.coalesce(F.col("bytes"), F.lit(0))).alias("_bytes")
+    counts = per_second(samples, ["channel"], [F.coalesce(exact_total(F.col("bytes")), F.lit(0)).alias("bytes")], width)
+    panes = rule_windows(counts, feed_rules(rules, "traffic")).groupBy(*RULE_COLUMNS, FINAL_MAX_US, "channel", "_k_lo", "_k_hi").agg(
+        exact_total(F.col("bytes")).alias("_bytes")
     )
     windows = explode_windows(panes, F.col("_size"), F.col("_slide"))
     sums = windows.where(fired()).groupBy(*RULE_COLUMNS, "channel", "window_start", "window_end").agg(
@@ -113,9 +114,10 @@ def write_rule_alerts(alerts: DataFrame, path: str) -> None:
     """Write backtest alerts as a parquet table partitioned by ``rule_id``.
 
     Each rule's alerts land in their own folder, so a reader of one rule prunes
-    the others. The table must not exist yet; nothing under ``path`` is removed.
+    the others. One task writes a rule's alerts of one day. The table must not exist yet;
+    nothing under ``path`` is removed.
     """
-    alerts.repartition("rule_id").write.partitionBy("rule_id").parquet(path)
+    alerts.repartition("rule_id", F.to_date("window_start")).write.partitionBy("rule_id").parquet(path)
 
 
 def cpu_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

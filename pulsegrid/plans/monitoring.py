@@ -13,8 +13,10 @@ from pyspark.sql.window import Window
 
 from pulsegrid.functions.rates import mbps
 from pulsegrid.functions.timecols import MICROS, first_open_window, tumbling_start, window_index_range
+from pulsegrid.operators.quantiles import exact_median
 from pulsegrid.operators.replay import PREV_MAX_US, watermark_us, with_event_time_progress
 from pulsegrid.operators.user_windows import window_process
+from pulsegrid.operators.windows import tumbling
 from pulsegrid.plans.backtest import cpu_rule_backtest, feed_rules, traffic_rule_backtest
 from pulsegrid.sources.tables import read_feed, seq_width
 
@@ -109,18 +111,24 @@ def cpu_core_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     return last.select("host", "cpu", "minute_start", "report.*")
 
 
-def hidden_hot_cores(rows: pd.DataFrame) -> pd.DataFrame:
-    """Cores above 90 percent in one host's window whose pooled median is not."""
-    median = rows["usage"].median()
-    hot = rows[rows["usage"] > HOT_USAGE] if median <= HOT_USAGE else rows[:0]
-    found = hot.groupby(["host", "window_start", "window_end", "cpu"], as_index=False)["usage"].max()
-    return found.rename(columns={"usage": "peak_usage"}).assign(median_usage=median)
+def hidden_hot_cores(samples: DataFrame) -> DataFrame:
+    """Cores above 90 percent in an arrival minute of a host whose pooled median is not."""
+    window = ["host", "window_start", "window_end"]
+    rows = tumbling(samples, "arrival_time", MINUTE)
+    hot = rows.where((F.col("usage") > HOT_USAGE) & F.col("cpu").isNotNull()).groupBy(*window, "cpu").agg(F.max("usage").alias("peak_usage"))
+    normal = exact_median(rows, window, "usage", "median_usage").where(F.col("median_usage") <= HOT_USAGE)
+    return hot.join(normal, window).select(*window, "cpu", "peak_usage", "median_usage")
 
 
-def cpu_hidden_hot_cores(spark: SparkSession, data_dir: str, rule: Callable[[pd.DataFrame], pd.DataFrame] = hidden_hot_cores) -> DataFrame:
-    """Apply ``rule`` to all samples of each host and arrival minute; by default find hidden hot cores."""
+def cpu_hidden_hot_cores(spark: SparkSession, data_dir: str, rule: Callable[[pd.DataFrame], pd.DataFrame] | None = None) -> DataFrame:
+    """Hot cores that a normal median hides, or what a user's own ``rule`` finds.
+
+    A rule gets all samples of one host and arrival minute and returns rows of the same columns.
+    """
     samples = read_feed(spark, data_dir, "cpu_samples").select("host", "arrival_time", "cpu", "usage")
     finite = samples.where(F.abs("usage") < float("inf"))
+    if rule is None:
+        return hidden_hot_cores(finite)
     return window_process(finite, ["host"], "arrival_time", MINUTE, rule, "host string, window_start timestamp, window_end timestamp, cpu string, peak_usage double, median_usage double")
 
 

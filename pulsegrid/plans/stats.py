@@ -1,10 +1,9 @@
 """CPU statistics: windowed mean and median, running peaks and count windows.
 
 Window statistics are plain ``groupBy(key, window)`` aggregates, partially
-aggregated before the shuffle. The exact median is Spark's ``median``, whose
-buffer is a map from distinct value to count, so its size follows the number of
-distinct usage values in a window (bounded by the reporting precision), not the
-number of rows; the approximate variant uses a fixed-size quantile sketch.
+aggregated before the shuffle. Exact medians rank the distinct values of a window by a
+sort that can spill (see :mod:`pulsegrid.operators.quantiles`); the approximate variant
+uses a fixed-size quantile sketch.
 
 Running peaks and count windows are ordered scans per key; they go through the
 bucketed prefix scan of :mod:`pulsegrid.operators.scan`, so a hot host is split
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.rates import byte_total
-from pulsegrid.operators.quantiles import exact_median
+from pulsegrid.operators.quantiles import exact_median, median_from_histogram, value_histogram
 from pulsegrid.operators.scan import running_scan
 from pulsegrid.operators.windows import tumbling
 from pulsegrid.plans.ingest import GOOD_CPU_LINES_SQL, parse_cpu_lines
@@ -148,17 +147,11 @@ def cpu_minute_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cpu_minute_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, exact median and peak usage per host per arrival-time minute (typed feed)."""
-    samples = read_feed(spark, data_dir, "cpu_samples").where(F.col("usage").isNotNull())
-    return window_stats(
-        samples,
-        "host",
-        "arrival_time",
-        MINUTE,
-        samples=F.count("usage"),
-        mean_usage=F.avg("usage"),
-        median_usage=F.median("usage"),
-        peak_usage=F.max("usage"),
-    )
+    window = ["host", "window_start", "window_end"]
+    values = value_histogram(tumbling(read_feed(spark, data_dir, "cpu_samples"), "arrival_time", MINUTE), window, "usage")
+    others = {"mean_usage": F.sum(F.col("usage") * F.col("_n")) / F.sum("_n"), "peak_usage": F.max("usage")}
+    found = median_from_histogram(values, window, "usage", "median_usage", "samples", others)
+    return found.select(*window, "samples", "mean_usage", "median_usage", "peak_usage")
 
 
 def cpu_minute_median_approx(spark: SparkSession, data_dir: str, accuracy: int = APPROX_ACCURACY) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 
 from brute import replay
 from feeds import utc
+from pulsegrid.plans import backtest
 from pulsegrid.plans.backtest import cpu_backtest, traffic_backtest
 
 RULE_SCHEMA = (
@@ -100,3 +101,12 @@ def test_rule_alerts_written_by_rule(spark, tmp_path):
     assert back.count() == alerts.count()
     assert {r.rule_id for r in back.select("rule_id").distinct().collect()} == {r.rule_id for r in alerts.select("rule_id").distinct().collect()}
     assert all(name.startswith("rule_id=") for name in os.listdir(path) if not name.startswith(("_", ".")))
+
+
+def test_a_catalogue_too_large_to_broadcast_gives_the_same(spark, monkeypatch):
+    rows = [(seq, utc(seq), None if t is None else utc(t), host, "cpu0", usage) for seq, host, t, usage in _feed(8)]
+    samples = spark.createDataFrame(rows, "seq bigint, arrival_time timestamp, event_time timestamp, host string, cpu string, usage double")
+    rules = spark.createDataFrame(RULES, RULE_SCHEMA)
+    expected = {tuple(r) for r in cpu_backtest(samples, rules).collect()}
+    monkeypatch.setattr(backtest, "MAX_BROADCAST_RULES", 0)
+    assert {tuple(r) for r in cpu_backtest(samples, rules).collect()} == expected != set()

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feeds import utc
-from pulsegrid.operators.user_windows import window_accumulate, window_process, window_reduce
+from pulsegrid.operators.user_windows import window_accumulate, window_batches, window_process, window_reduce
 
 
 def _rows(n=400, seed=4):
@@ -73,3 +73,21 @@ def test_whole_window_function(spark):
     ).collect()
     got = {(r.key, int(r.window_start.timestamp())): (r.median, r.first) for r in out}
     assert got == {ks: (statistics.median(vs), vs[0]) for ks, vs in _windows(rows).items()}
+
+
+@pytest.mark.parametrize("rows_at_once", ["3", "10000"])
+def test_window_batches_hold_whole_windows(spark, rows_at_once):
+    rows = _rows()
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+
+    def total(found, edges):
+        first = found.iloc[edges[:-1]]
+        return pd.DataFrame({"key": first["key"], "start": first["window_start"].astype("int64") // 10**9, "total": [found["v"][a:b].sum() for a, b in zip(edges[:-1], edges[1:])]})
+
+    spark.conf.set(name, rows_at_once)
+    try:
+        found = window_batches(_df(spark, rows), ["key"], "t", 60, total, "key string, start long, total long").collect()
+    finally:
+        spark.conf.set(name, before)
+    assert sorted((r.key, r.total) for r in found) == sorted((k, sum(v)) for (k, _), v in _windows(rows).items())
