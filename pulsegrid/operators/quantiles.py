@@ -1,15 +1,20 @@
-"""Exact medians by sorting within groups.
+"""Exact medians and other ranked values by sorting within groups.
 
 Spark's ``median`` / ``percentile`` keep a map from value to count per group in an
 object buffer; with many groups per task the aggregate falls back to sorting
 those buffers, which is slow, and a group with many distinct values must hold
-its whole map in memory. Here a median is computed as:
+its whole map in memory. Here a value is found by its rank as follows:
 
 1. a histogram: rows counted per ``(group, value)``, combined map-side, so
    repeated values cost nothing and a hot group shrinks to its distinct values;
 2. a running count per group in value order (a sort that can spill);
-3. the value at rank ``floor((n + 1) / 2)`` and at rank ``ceil((n + 1) / 2)``,
-   averaged: the middle value, or the mean of the two middle values.
+3. the value whose run of ranks holds the wanted one. A median is the mean of the
+   values at ranks ``floor((n + 1) / 2)`` and ``ceil((n + 1) / 2)``.
+
+That suits many groups of moderate size, such as the reports of a host in a minute. For few
+and very large groups, :func:`ranked_aggregates` first cuts each into ranges of values, which
+separate tasks sort; each starts to count where the ranges before it end. Approximate quantiles
+give the cuts. They decide only how evenly the work is spread, so ranks stay exact.
 
 Values are ordered as Spark orders them: NaN above every number. Nulls are not
 counted.
@@ -21,6 +26,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
+
+# Ranges of values into which a large group is cut.
+RANGES = 64
 
 
 def value_histogram(df: DataFrame, group: Sequence[str], value: str, weight: Column | None = None) -> DataFrame:
@@ -29,9 +38,33 @@ def value_histogram(df: DataFrame, group: Sequence[str], value: str, weight: Col
     return df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(n.alias("_n"))
 
 
-def _holds(rank: Column) -> Column:
-    """The histogram row whose run of ranks contains ``rank``."""
-    return (F.col("_cum") - F.col("_n") + 1 <= rank) & (rank <= F.col("_cum"))
+def value_at(rank: Column, value: str) -> Column:
+    """Aggregate over a ranked histogram: the value at a rank from 1 on, smallest first."""
+    holds = (F.col("_cum") - F.col("_n") + 1 <= rank) & (rank <= F.col("_cum"))
+    return F.max(F.when(holds, F.col(value)))
+
+
+def _running(*keys: str) -> WindowSpec:
+    return Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, 0)
+
+
+def ranked_aggregates(hist: DataFrame, group: str, value: str, aggs: Sequence[Column]) -> DataFrame:
+    """``aggs`` for each of a few large groups, over a histogram with counts in ``_n``.
+
+    They may use ``_cum``, the rows up to a value, and ``_total``, the rows of the group.
+    Several tasks sort each group. ``hist`` is read three times, so pass a stored table.
+    Rows without a group are left out. The groups' cuts and range sizes are broadcast.
+    """
+    shares = [k / RANGES for k in range(1, RANGES)]
+    cuts = hist.groupBy(group).agg(F.percentile_approx(value, shares, 10 * RANGES).alias("_cuts"))
+    before = F.size(F.filter("_cuts", lambda cut: cut < F.col(value)))
+    rows = hist.join(F.broadcast(cuts), group).withColumn("_range", before).drop("_cuts")
+    starts = rows.groupBy(group, "_range").agg(F.sum("_n").alias("_held")).select(
+        group, "_range", (F.sum("_held").over(_running(group).orderBy("_range")) - F.col("_held")).alias("_before"),
+        F.sum("_held").over(Window.partitionBy(group)).alias("_total"),
+    )
+    counted = rows.withColumn("_cum", F.sum("_n").over(_running(group, "_range").orderBy(value)))
+    return counted.join(F.broadcast(starts), [group, "_range"]).withColumn("_cum", F.col("_cum") + F.col("_before")).groupBy(group).agg(*aggs)
 
 
 def median_from_histogram(
@@ -47,12 +80,9 @@ def median_from_histogram(
     ``count`` names an optional column with the number of values; ``extra[out]``
     are further aggregates over the histogram rows, computed in the same pass.
     """
-    ordered = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*group)
-    ranked = hist.withColumn("_cum", F.sum("_n").over(ordered)).withColumn("_total", F.sum("_n").over(whole))
-    lo_rank = F.floor((F.col("_total") + 1) / 2)
-    hi_rank = F.ceil((F.col("_total") + 1) / 2)
-    aggs = [((F.max(F.when(_holds(lo_rank), F.col(value))) + F.max(F.when(_holds(hi_rank), F.col(value)))) / 2).alias(out)]
+    ranked = hist.withColumn("_cum", F.sum("_n").over(_running(*group).orderBy(value))).withColumn("_total", F.sum("_n").over(Window.partitionBy(*group)))
+    middle = (F.col("_total") + 1) / 2
+    aggs = [((value_at(F.floor(middle), value) + value_at(F.ceil(middle), value)) / 2).alias(out)]
     if count:
         aggs.append(F.max("_total").alias(count))
     aggs.extend(agg.alias(name) for name, agg in (extra or {}).items())

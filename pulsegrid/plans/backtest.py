@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from pulsegrid.functions.rates import compare, exact_total, mbps, saturated
 from pulsegrid.operators.replay import FINAL_MAX_US, PREV_MAX_US, watermark_us, with_event_time_progress
 from pulsegrid.functions.timecols import MICROS
-from pulsegrid.operators.quantiles import median_from_histogram
+from pulsegrid.operators.quantiles import median_from_histogram, ranked_aggregates, value_at, value_histogram
 from pulsegrid.operators.windows import explode_windows, window_range
+from pulsegrid.sources.shared import new_folder
 from pulsegrid.sources.tables import read_feed, seq_width
 
 # Largest rule catalogue that is broadcast to every task.
@@ -71,8 +72,8 @@ def fired(delay_col: str = "_delay") -> F.Column:
     return F.unix_micros(F.col("window_end")) <= F.col(FINAL_MAX_US) - F.col(delay_col) * MICROS
 
 
-def cpu_backtest(samples: DataFrame, rules: DataFrame, width: int | None = None) -> DataFrame:
-    """Fired windows in which a CPU rule's mean, median or maximum is past its threshold."""
+def cpu_rule_values(samples: DataFrame, rules: DataFrame, width: int | None = None) -> DataFrame:
+    """The mean, median or maximum in every fired window of every CPU rule, with the rule's columns."""
     timed = per_second(samples, ["host", "usage"], [F.count(F.lit(1)).alias("_n")], width).where(F.col("usage").isNotNull())
     catalogue = feed_rules(rules, "cpu")
     group = [*RULE_COLUMNS, "host", "window_start", "window_end"]
@@ -85,15 +86,18 @@ def cpu_backtest(samples: DataFrame, rules: DataFrame, width: int | None = None)
         F.when(F.col("statistic") == "mean", F.sum("_sum") / F.sum("_n")).otherwise(F.max("_max")).alias("value"), F.sum("_n").alias("samples")
     )
     values = rule_windows(timed, catalogue.where("statistic = 'median'")).groupBy(*pane, "usage").agg(F.sum("_n").alias("_n"))
-    medians = median_from_histogram(explode_windows(values, F.col("_size"), F.col("_slide")).where(fired()), group, "usage", out="value", count="samples")
-    return (
-        summed.unionByName(medians)
-        .where(compare(F.col("value"), "comparison", F.col("threshold")))
-        .select("rule_id", "host", "window_start", "window_end", "value", F.col("samples").cast("long"))
-    )
+    windows = explode_windows(values, F.col("_size"), F.col("_slide")).where(fired())
+    return summed.unionByName(median_from_histogram(windows, group, "usage", out="value", count="samples"))
 
 
-def traffic_backtest(samples: DataFrame, rules: DataFrame, width: int | None = None) -> DataFrame:
+def cpu_backtest(samples: DataFrame, rules: DataFrame, width: int | None = None) -> DataFrame:
+    """Fired windows in which a CPU rule's mean, median or maximum is past its threshold."""
+    past = cpu_rule_values(samples, rules, width).where(compare(F.col("value"), "comparison", F.col("threshold")))
+    return past.select("rule_id", "host", "window_start", "window_end", "value", F.col("samples").cast("long"))
+
+
+def traffic_rule_values(samples: DataFrame, rules: DataFrame, width: int | None = None) -> DataFrame:
+    """Bytes and bandwidth in every fired window of every traffic rule, with the rule's columns."""
     counts = per_second(samples, ["channel"], [F.coalesce(exact_total(F.col("bytes")), F.lit(0)).alias("bytes")], width)
     panes = rule_windows(counts, feed_rules(rules, "traffic")).groupBy(*RULE_COLUMNS, FINAL_MAX_US, "channel", "_k_lo", "_k_hi").agg(
         exact_total(F.col("bytes")).alias("_bytes")
@@ -102,12 +106,31 @@ def traffic_backtest(samples: DataFrame, rules: DataFrame, width: int | None = N
     sums = windows.where(fired()).groupBy(*RULE_COLUMNS, "channel", "window_start", "window_end").agg(
         saturated(exact_total(F.col("_bytes"))).alias("bytes")
     )
-    rate = mbps("bytes", F.col("_rate"))
-    return (
-        sums.withColumn("mbps", rate)
-        .where(compare(F.col("mbps"), "comparison", F.col("threshold")))
-        .select("rule_id", "channel", "window_start", "window_end", "bytes", "mbps")
-    )
+    return sums.withColumn("mbps", mbps("bytes", F.col("_rate")))
+
+
+def traffic_backtest(samples: DataFrame, rules: DataFrame, width: int | None = None) -> DataFrame:
+    """Fired windows in which a traffic rule's bandwidth is past its threshold."""
+    past = traffic_rule_values(samples, rules, width).where(compare(F.col("mbps"), "comparison", F.col("threshold")))
+    return past.select("rule_id", "channel", "window_start", "window_end", "bytes", "mbps")
+
+
+def tuned_thresholds(values: DataFrame, rules: DataFrame, percent: int = 1) -> DataFrame:
+    """Per rule: its windows, its alerts, and the threshold past which at most ``percent`` of windows lie.
+
+    ``values`` has rule_id and the value of every fired window. NaN values don't count.
+    Rules without windows have no such threshold. The counts per value are stored in the shared
+    folder, as the ranking reads them more than once.
+    """
+    spark, path = values.sparkSession, new_folder(values.sparkSession, "rule-values")
+    value_histogram(values.where(~F.isnan("value")), ["rule_id"], "value").write.parquet(path)
+    counts = spark.read.parquet(path).join(F.broadcast(rules.select("rule_id", "comparison", "threshold")), "rule_id")
+    beyond = F.floor(F.col("_total") * percent / 100)
+    place = F.when(F.col("comparison") == ">", F.col("_total") - beyond).otherwise(beyond + 1)
+    past = F.when(compare(F.col("value"), "comparison", F.col("threshold")), F.col("_n"))
+    found = ranked_aggregates(counts, "rule_id", "value", [F.max("_total").alias("windows"), F.sum(past).alias("alerts"), value_at(place, "value").alias("tuned_threshold")])
+    none = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
+    return rules.select("rule_id").join(found, "rule_id", "left").select("rule_id", none("windows"), none("alerts"), "tuned_threshold")
 
 
 def write_rule_alerts(alerts: DataFrame, path: str) -> None:
@@ -156,3 +179,11 @@ def rule_backtest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.col("keys"), F.lit(0)).alias("keys"),
         "first_window_start",
     )
+
+
+def rule_threshold_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalogue rule, the threshold at which at most one percent of its windows would alert."""
+    rules = read_feed(spark, data_dir, "alert_rules")
+    cpu = cpu_rule_values(read_feed(spark, data_dir, "cpu_samples"), rules, seq_width(spark, data_dir, "cpu_samples"))
+    traffic = traffic_rule_values(read_feed(spark, data_dir, "traffic_samples"), rules, seq_width(spark, data_dir, "traffic_samples"))
+    return tuned_thresholds(cpu.select("rule_id", "value").unionByName(traffic.select("rule_id", F.col("mbps").alias("value"))), rules)

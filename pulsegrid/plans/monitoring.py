@@ -138,15 +138,20 @@ def composed(names: pd.Series) -> pd.Series:
     return names.map(lambda name: unicodedata.normalize("NFC", name), na_action="ignore")
 
 
+def domain_totals(samples: DataFrame) -> DataFrame:
+    """Bytes of each domain, in any spelling, per five minutes of event time from ``at`` (microseconds) on."""
+    window = F.unix_micros(tumbling_start("event_time", BILLING_SECONDS))
+    total = lambda c: F.coalesce(F.sum(F.col(c).cast("decimal(38,0)")), F.lit(0)).cast("decimal(38,0)").alias("bytes")
+    spelled = samples.where("event_time is not null").groupBy("channel", window.alias("at")).agg(total("bytes"))
+    return spelled.groupBy(F.lower(composed("channel")).alias("domain"), "at").agg(total("bytes"))
+
+
 def domain_bandwidth(samples: DataFrame) -> DataFrame:
     """95th percentile and peak of five-minute bandwidth per domain; windows without rows count as 0.
 
     Empty windows are not made: they only move the ranks of the totals from 0 on.
     """
-    window = F.unix_micros(tumbling_start("event_time", BILLING_SECONDS))
-    total = lambda c: F.coalesce(F.sum(F.col(c).cast("decimal(38,0)")), F.lit(0)).cast("decimal(38,0)").alias("bytes")
-    spelled = samples.where("event_time is not null").groupBy("channel", window.alias("at")).agg(total("bytes"))
-    sums = spelled.groupBy(F.lower(composed("channel")).alias("domain"), "at").agg(total("bytes"))
+    sums = domain_totals(samples)
     period = sums.agg(((F.max("at") - F.min("at")) / (BILLING_SECONDS * MICROS) + 1).cast("long").alias("n"))
     domain = Window.partitionBy("domain")
     ranked = sums.join(F.broadcast(period)).withColumn("empty", F.col("n") - F.count("*").over(domain)).withColumn("rank", F.row_number().over(domain.orderBy("bytes")))

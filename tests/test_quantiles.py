@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from pulsegrid.operators.quantiles import exact_median
+from pulsegrid.operators.quantiles import exact_median, ranked_aggregates, value_at, value_histogram
 
 
 def test_exact_median_matches_spark(spark):
@@ -34,3 +34,18 @@ def test_exact_median_matches_spark(spark):
         else:
             assert math.isclose(got[k][0], m, rel_tol=1e-15, abs_tol=1e-15), k
     assert got[("even", 0)] == (25.0, 4)
+
+
+def test_large_groups_are_ranked_by_several_tasks(spark):
+    rnd = random.Random(5)
+    rows = [(g, rnd.choice([rnd.gauss(0, 9), float(rnd.randint(0, 3)), float("nan"), -0.0])) for g in ["hot"] * 4000 + ["other"] * 900 + ["small"] * 40]
+    hist = value_histogram(spark.createDataFrame(rows, "g string, v double"), ["g"], "v").cache()
+    places = [F.max("_total").alias("n")] + [value_at(F.ceil(F.col("_total") * share), "v").alias(f"p{k}") for k, share in enumerate((0.001, 0.3, 0.5, 1.0))]
+    found = {r.g: tuple(r)[1:] for r in ranked_aggregates(hist, "g", "v", places).collect()}
+    assert found.keys() == {"hot", "other", "small"}
+    for g, (n, *values) in found.items():
+        ordered = sorted((v for k, v in rows if k == g), key=lambda v: (math.isnan(v), v))
+        assert n == len(ordered)
+        for share, value in zip((0.001, 0.3, 0.5, 1.0), values):
+            want = ordered[math.ceil(n * share) - 1]
+            assert value == want or math.isnan(value) and math.isnan(want)
