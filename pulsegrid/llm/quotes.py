@@ -17,10 +17,12 @@ def unquote(messages: DataFrame, group_col: str = "conv_id", order_col: str = "t
     """Each message without its quotes, with the message it replies to and its thread.
 
     A line's quote level is the number of ``>`` before its text. Lines at level 1 come from
-    the message that is answered, deeper ones from those that it quotes itself. Every line
-    at level 1 is hashed in lower case with single spaces, and looked up among the earlier
+    the message that is answered, deeper ones from those that it quotes itself. Every quoted
+    line is hashed in lower case with single spaces, and looked up among the earlier
     messages of its group; of several that have it as text of their own, the latest counts.
-    The message most lines point to is ``reply_to``, the later one on a tie.
+    The lowest level that leads to any message decides, so a reply whose direct parent is
+    missing joins the thread further up. The message most lines of this level point to is
+    ``reply_to``, the later one on a tie.
 
     The result has ``group_col``, ``thread`` (the first message that replies lead back to),
     ``order_col``, ``reply_to``, ``quote_levels`` (the deepest), the other columns, and the
@@ -35,15 +37,15 @@ def unquote(messages: DataFrame, group_col: str = "conv_id", order_col: str = "t
 
     words = F.trim(F.regexp_replace(F.lower("l.line"), r"\s+", " "))
     passages = (
-        read.where("g is not null and o is not null").select("g", "o", F.explode("lines").alias("l")).where("l.level < 2")
-        .select("g", "o", (F.col("l.level") == 0).alias("own"), words.alias("words")).where("words != ''")
-        .groupBy("g", "o", "own", F.xxhash64("words").alias("passage")).agg(F.count("*").alias("n"))
+        read.where("g is not null and o is not null").select("g", "o", F.explode("lines").alias("l"))
+        .select("g", "o", "l.level", (F.col("l.level") == 0).alias("own"), words.alias("words")).where("words != ''")
+        .groupBy("g", "o", "level", "own", F.xxhash64("words").alias("passage")).agg(F.count("*").alias("n"))
     )
     before = Window.partitionBy("g", "passage").orderBy("o").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     # Quotes come half a place earlier than their message, so that its own text is no match.
     earlier = passages.withColumn("o", F.struct(F.col("o"), F.col("own").alias("own"))).withColumn("source", F.last(F.when(F.col("own"), F.col("o.o")), True).over(before))
-    votes = earlier.where("not own and source is not null").groupBy("g", F.col("o.o").alias("o"), "source").agg(F.sum("n").alias("n"))
-    replies = settled(votes.groupBy("g", "o").agg(F.max_by("source", F.struct("n", "source")).alias("reply_to")))
+    votes = earlier.where("not own and source is not null").groupBy("g", F.col("o.o").alias("o"), "level", "source").agg(F.sum("n").alias("n"))
+    replies = settled(votes.groupBy("g", "o").agg(F.max_by("source", F.struct(-F.col("level"), "n", "source")).alias("reply_to")))
 
     node = lambda order: F.struct(F.col("g"), F.col(order).alias("o"))
     threads = components(replies.select(node("o").alias("a"), node("reply_to").alias("b")))

@@ -1,3 +1,7 @@
+import random
+import re
+from collections import Counter
+
 from pulsegrid.llm.quotes import unquote
 
 # Made up for the test: a short exchange of mails.
@@ -24,3 +28,50 @@ def test_quotes_link_replies_and_go(spark):
 
 def test_empty_table(spark):
     assert unquote(spark.createDataFrame([], "conv_id string, turn int, text string")).count() == 0
+
+
+def linked(messages):
+    """Reply and thread of each (group, order), message by message."""
+    own, quoted, replies = {}, {}, {}
+    for g, o, text in messages:
+        for line in (text or "").split("\n"):
+            marks = re.match(r"(?:[ \t]*>)+ ?|", line).group()
+            words = " ".join(line[len(marks) :].lower().split())
+            if words:
+                (quoted.setdefault((g, o), []).append((marks.count(">"), words)) if ">" in marks else own.setdefault((g, words), set()).add(o))
+    for (g, o), lines in quoted.items():
+        votes = Counter()
+        for level, words in lines:
+            earlier = [k for k in own.get((g, words), ()) if k < o]
+            if earlier:
+                votes[-level, max(earlier)] += 1
+        if votes:
+            replies[g, o] = max((level, n, source) for (level, source), n in votes.items())[2]
+    threads = {}
+    for g, o in sorted({(g, o) for g, o, _ in messages}):
+        threads[g, o] = threads[g, replies[g, o]] if (g, o) in replies else o
+    return {key: (replies.get(key), thread) for key, thread in threads.items()}
+
+
+def test_threads_equal_a_plain_search_also_without_the_direct_parent(spark):
+    # Made up for the test: replies that quote up to three levels, some to messages that are lost.
+    rng = random.Random(4)
+    messages = []
+    for g in range(12):
+        texts = {}
+        for o in range(14):
+            above = texts[rng.randrange(o)] if o and rng.random() < 0.8 else []
+            own = [f"Line  {rng.randrange(60)} of it" for _ in range(rng.randint(1, 3))] + ["long " * 20_000] * (g == o == 5)
+            texts[o] = [(level + 1, line) for level, line in above if level < 3] + [(0, line) for line in own]
+            if rng.random() < 0.75:
+                messages += [(g, o, "\n".join("> " * level + line for level, line in texts[o]))] * rng.choice([1, 1, 1, 2])
+    found = unquote(spark.createDataFrame(messages, "conv_id int, turn int, text string")).collect()
+    assert len(found) == len(messages)
+    assert {(r.conv_id, r.turn): (r.reply_to, r.thread) for r in found} == linked(messages)
+
+
+def test_deeper_quotes_find_the_thread_of_a_lost_parent(spark):
+    # Made up for the test: the mail between these two is missing.
+    mails = [(1, 0, "Who has the key?"), (1, 2, "> > Who has the key?\n> Ask Ann.\nShe is away."), (1, 3, "> She is away.\nThen we wait.")]
+    found = unquote(spark.createDataFrame(mails, "conv_id int, turn int, text string")).collect()
+    assert {r.turn: (r.reply_to, r.thread, r.text) for r in found} == {0: (None, 0, "Who has the key?"), 2: (0, 0, "She is away."), 3: (2, 0, "Then we wait.")}
