@@ -14,7 +14,8 @@ from pulsegrid.llm.textbatch import BYTE_VALUES, NOT_SPACE, Texts, range_hashes,
 
 #: A line is boilerplate in more different documents of its host than this, however large the host.
 MOST_DOCUMENTS = 20
-#: A document is depleted when boilerplate holds more than this share of its words.
+#: A document is depleted when boilerplate holds more than this share of its words, or leaves
+#: fewer than a document needs at least.
 MOST_REMOVED = 0.5
 LEAST_WORDS = 50
 SYMBOLS = np.isin(np.arange(256), [*b"#*$%&|<>"])
@@ -89,10 +90,10 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     A document fails at once with under 50 words, or when repeated three-word windows hold
     over half of them. Otherwise lines that too many documents of its host share are
-    removed, and it is rejected if they held over half of its words. Equal texts of a host
-    count once, so that copies of a document don't make its own lines boilerplate. Each row
-    is judged on its own, whatever its id; documents without a host share one; a null text
-    has no words.
+    removed, and it is rejected as depleted if they held over half of its words or leave it
+    under 50. Equal texts of a host count once, so that copies of a document don't make its
+    own lines boilerplate. Each row is judged on its own, whatever its id; documents without
+    a host share one; a null text has no words.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     schema = f"id {id_type}, host string, digest long, {', '.join(f'{m} long' for m in MEASURES)}, lines array<struct<line: long, held: long>>"
@@ -110,7 +111,8 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     common = over_limit(held, F.count_distinct("digest"))
     removed = held.join(common, ["host", "line"]).groupBy("row").agg(F.sum("held").alias("n_removed"))
     failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50)
+    depleted = (F.col("n_removed") > F.col("n_words") * MOST_REMOVED) | (F.col("n_words") - F.col("n_removed") < LEAST_WORDS)
     return (
         measured.drop("lines", "digest").join(removed, "row", "left").withColumn("n_removed", F.coalesce("n_removed", F.lit(0).cast("long")))
-        .select(F.col("id").alias(id_col), *MEASURES, failed.alias("base_failed"), "n_removed", (~failed & (F.col("n_removed") <= F.col("n_words") * MOST_REMOVED)).alias("kept"))
+        .select(F.col("id").alias(id_col), *MEASURES, failed.alias("base_failed"), "n_removed", (~failed & ~depleted).alias("kept"))
     )

@@ -1,5 +1,6 @@
+import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 from rows import documents, texts
 
@@ -45,3 +46,31 @@ def test_line_limit_does_not_grow_with_the_host_and_copies_count_once(spark):
     found = line_frequency.judge_quality(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
     assert {r.doc_id: r.n_removed for r in found if r.n_removed} == dict.fromkeys(range(21), 40)
     assert {r.doc_id for r in found if not r.kept} == set(range(21))
+
+
+def test_verdict_equals_a_plain_count_of_lines(spark):
+    rng = random.Random(8)
+    common = [" ".join(f"Common{k}x{j}" for j in range(rng.randint(4, 30))) for k in range(12)]
+    rows = []
+    for k in range(400):
+        own = [" ".join(f"own{k}x{j}x{n}" for j in range(rng.randint(1, 25))) for n in range(rng.randint(1, 5))]
+        lines = own + [line.upper() if rng.random() < 0.2 else line for line in rng.sample(common, rng.randint(0, 4))]
+        rng.shuffle(lines)
+        rows += [(len(rows) + n, rng.choice(["a", "a", "b", None]), "\n".join(lines)) for n in range(rng.choice([1, 1, 1, 5]))]
+    holders = defaultdict(set)
+    read = lambda text: {tuple(line.lower().split()): 0 for line in text.split("\n")}
+    for _, host, text in rows:
+        for line in read(text):
+            holders[host, line].add(text)
+    expected = {}
+    for k, host, text in rows:
+        n = len(text.split())
+        gone = sum(len(line) for line in read(text) if len(holders[host, line]) > line_frequency.MOST_DOCUMENTS)
+        expected[k] = (gone, n >= 50 and 2 * gone <= n and n - gone >= 50)
+    found = line_frequency.judge_quality(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    assert {r.doc_id: (r.n_removed, r.kept) for r in found} == expected
+    assert any(r.n_removed and r.kept for r in found) and any(not r.kept and not r.base_failed for r in found)
+
+
+def test_empty_table(spark):
+    assert line_frequency.judge_quality(documents(spark, [])).count() == 0
