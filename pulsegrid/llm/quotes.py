@@ -2,17 +2,36 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pulsegrid.llm.components import components
 from pulsegrid.llm.storage import settled
 
 #: The quote marks that begin a line, with spaces between them and one after.
 MARKS = r"^(?:[ \t]*>)+ ?"
 
 
+def thread_starts(replies: DataFrame) -> DataFrame:
+    """The first message (``thread``) that each of ``replies`` (g, o, reply_to) leads back to.
+
+    Each round doubles the distance that a reply has been followed. Replies that have reached
+    their start leave the search, so a few very long threads cost rounds over their own messages only.
+    First messages are in the result too.
+    """
+    first = replies.select("g", F.col("reply_to").alias("o")).distinct().join(replies, ["g", "o"], "left_anti")
+    found = [settled(first.select("g", "o", F.col("o").alias("thread"), F.lit(True).alias("done")))]
+    ahead = replies.select("g", "o", F.col("reply_to").alias("thread"), F.lit(False).alias("done"))
+    while not ahead.isEmpty():
+        steps = reduce(DataFrame.unionByName, [*found, ahead]).toDF("g", "thread", "next", "done")
+        moved = settled(ahead.drop("done").join(steps, ["g", "thread"]).select("g", "o", F.col("next").alias("thread"), "done"))
+        found.append(moved.where("done"))
+        ahead = moved.where("not done")
+    return reduce(DataFrame.unionByName, found).drop("done")
+
+
 def unquote(messages: DataFrame, group_col: str = "conv_id", order_col: str = "turn", text_col: str = "text") -> DataFrame:
     """Each message without its quotes, with the message it replies to and its thread.
 
@@ -47,9 +66,7 @@ def unquote(messages: DataFrame, group_col: str = "conv_id", order_col: str = "t
     votes = earlier.where("not own and source is not null").groupBy("g", F.col("o.o").alias("o"), "level", "source").agg(F.sum("n").alias("n"))
     replies = settled(votes.groupBy("g", "o").agg(F.max_by("source", F.struct(-F.col("level"), "n", "source")).alias("reply_to")))
 
-    node = lambda order: F.struct(F.col("g"), F.col(order).alias("o"))
-    threads = components(replies.select(node("o").alias("a"), node("reply_to").alias("b")))
-    places = threads.select("node.g", "node.o", F.col("component.o").alias("thread")).join(replies, ["g", "o"], "left")
+    places = thread_starts(replies).join(replies, ["g", "o"], "left")
     own = F.array_join(F.transform(F.filter("lines", lambda x: x["level"] == 0), lambda x: x["line"]), "\n")
     others = [F.col("more")[c].alias(c) for c in messages.columns if c not in (group_col, order_col, text_col)]
     return read.join(places, ["g", "o"], "left").select(

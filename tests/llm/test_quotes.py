@@ -2,7 +2,7 @@ import random
 import re
 from collections import Counter
 
-from pulsegrid.llm.quotes import unquote
+from pulsegrid.llm.quotes import thread_starts, unquote
 
 # Made up for the test: a short exchange of mails.
 MAILS = [
@@ -75,3 +75,10 @@ def test_deeper_quotes_find_the_thread_of_a_lost_parent(spark):
     mails = [(1, 0, "Who has the key?"), (1, 2, "> > Who has the key?\n> Ask Ann.\nShe is away."), (1, 3, "> She is away.\nThen we wait.")]
     found = unquote(spark.createDataFrame(mails, "conv_id int, turn int, text string")).collect()
     assert {r.turn: (r.reply_to, r.thread, r.text) for r in found} == {0: (None, 0, "Who has the key?"), 2: (0, 0, "She is away."), 3: (2, 0, "Then we wait.")}
+
+
+def test_long_thread_leads_back_to_its_start(spark):
+    replies = [("c", k, k - 1) for k in range(1, 150)] + [("d", 5, 2), ("d", 7, 2)]
+    found = thread_starts(spark.createDataFrame(replies, "g string, o int, reply_to int")).collect()
+    assert {tuple(r) for r in found} == {("c", k, 0) for k in range(150)} | {("d", k, 2) for k in (2, 5, 7)}
+    assert len(found) == 153
