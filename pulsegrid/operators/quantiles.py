@@ -53,7 +53,8 @@ def ranked_aggregates(hist: DataFrame, group: str, value: str, aggs: Sequence[Co
 
     They may use ``_cum``, the rows up to a value, and ``_total``, the rows of the group.
     Several tasks sort each group. ``hist`` is read three times, so pass a stored table.
-    Rows without a group are left out. The groups' cuts and range sizes are broadcast.
+    Rows without a group are left out. Cuts and range sizes are broadcast, about two
+    kilobytes for each group, whatever its size.
     """
     shares = [k / RANGES for k in range(1, RANGES)]
     cuts = hist.groupBy(group).agg(F.percentile_approx(value, shares, 10 * RANGES).alias("_cuts"))

@@ -124,7 +124,7 @@ def tuned_thresholds(values: DataFrame, rules: DataFrame, percent: int = 1) -> D
     """
     spark, path = values.sparkSession, new_folder(values.sparkSession, "rule-values")
     value_histogram(values.where(~F.isnan("value")), ["rule_id"], "value").write.parquet(path)
-    counts = spark.read.parquet(path).join(F.broadcast(rules.select("rule_id", "comparison", "threshold")), "rule_id")
+    counts = spark.read.parquet(path).join(rules.select("rule_id", "comparison", "threshold"), "rule_id")
     beyond = F.floor(F.col("_total") * percent / 100)
     place = F.when(F.col("comparison") == ">", F.col("_total") - beyond).otherwise(beyond + 1)
     past = F.when(compare(F.col("value"), "comparison", F.col("threshold")), F.col("_n"))

@@ -17,7 +17,7 @@ from pulsegrid.operators.quantiles import exact_median
 from pulsegrid.operators.replay import PREV_MAX_US, watermark_us, with_event_time_progress
 from pulsegrid.operators.user_windows import window_process
 from pulsegrid.operators.windows import tumbling
-from pulsegrid.plans.backtest import cpu_rule_backtest, feed_rules, traffic_rule_backtest
+from pulsegrid.plans.backtest import cpu_rule_backtest, feed_rules, join_rules, traffic_rule_backtest
 from pulsegrid.sources.tables import read_feed, seq_width
 
 MINUTE = 60
@@ -84,7 +84,7 @@ def rule_lateness(samples: DataFrame, rules: DataFrame, feed: str, width: int |
     second = lambda us: (F.floor(F.col(us) / MICROS) * MICROS).alias(us)
     timed = with_event_time_progress(samples.select("seq", "event_time"), width=width).withColumn("us", F.unix_micros("event_time"))
     counted = timed.groupBy(second("us"), second(PREV_MAX_US)).agg(F.count("*").alias("n"))
-    paired = counted.join(F.broadcast(feed_rules(rules, feed)))
+    paired = join_rules(counted, feed_rules(rules, feed))
     low, high = window_index_range(F.col("us"), F.col("_size"), F.col("_slide"))
     still = F.coalesce(first_open_window(watermark_us(F.col("_delay")), F.col("_size"), F.col("_slide")), low)
     in_window, late = low <= high, still > low
