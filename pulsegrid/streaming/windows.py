@@ -5,10 +5,10 @@ Session windows are Spark's.
 
 from __future__ import annotations
 
-import math
 import time
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,12 +27,24 @@ MINUTE = 60
 
 # ------------------------------------------------------- closed on idle input
 
-_MEAN_STATE = "total double, not_a_number boolean, samples long, watermark_ms long, looked_at_ms long"
+#: Groups into which the hosts of a minute are dealt. Python is called once for each, not for each host.
+HOST_GROUPS = 32
+
+_MEAN_STATE = "hosts array<string>, totals binary, samples binary, watermark_ms long, looked_at_ms long"
 _MEAN_OUT = "host string, minute long, total double, not_a_number boolean, samples long"
 
+_Sums = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def _per_host(parts: list[_Sums]) -> _Sums:
+    """Hosts with their sums and counts, from parts that may repeat a host."""
+    hosts, totals, samples = (np.concatenate(column) for column in zip(*parts))
+    place, names = pd.factorize(hosts)
+    return names, np.bincount(place, totals, len(names)), np.bincount(place, samples, len(names)).astype(np.int64)
 
-def _minute_mean(idle_ms: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
-    """Sum the usages of one host and minute until the minute is complete.
+
+def _minute_means(idle_ms: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
+    """Sum the usages of each host in a group and minute until the minute is complete.
 
     That is so once a later minute has arrived at any host. With no more input it is so when
     the watermark stood still between two looks that lie ``idle_ms`` apart. A longer gap
@@ -41,25 +53,24 @@ def _minute_mean(idle_ms: int) -> Callable[[tuple, Iterator[pd.DataFrame], Group
     """
 
     def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        host, minute = key
-        total, not_a_number, samples, watermark, looked_at = state.get if state.exists else (0.0, False, 0, -1, -1)
+        minute = key[0]
+        hosts, totals, samples, watermark, looked_at = state.get if state.exists else ([], b"", b"", -1, -1)
+        sums = np.array(hosts, object), np.frombuffer(totals, np.float64), np.frombuffer(samples, np.int64)
         now = state.getCurrentProcessingTimeMs()
         if state.hasTimedOut:
             reached = state.getCurrentWatermarkMs()
             idle = reached == watermark and now - looked_at < 3 * idle_ms
             if reached >= (minute + MINUTE) * 1000 or idle:
                 state.remove()
-                yield pd.DataFrame({"host": [host], "minute": [minute], "total": [total], "not_a_number": [not_a_number], "samples": [samples]})
+                nan = np.isnan(sums[1])  # would leave Python as null
+                yield pd.DataFrame({"host": sums[0], "minute": minute, "total": np.where(nan, 0.0, sums[1]), "not_a_number": nan, "samples": sums[2]})
                 return
             watermark, looked_at = reached, now
         else:
             for rows in chunks:
-                total += float(rows["usage"].to_numpy().sum())
-                samples += len(rows)
+                sums = _per_host([sums, (rows["host"].to_numpy(object), rows["usage"].to_numpy(), np.ones(len(rows), np.int64))])
             watermark = -1
-        if math.isnan(total):  # does not survive the way through the state store
-            total, not_a_number = 0.0, True
-        state.update((total, not_a_number, samples, watermark, looked_at))
+        state.update((sums[0].tolist(), sums[1].tobytes(), sums[2].tobytes(), watermark, looked_at))
         state.setTimeoutDuration(idle_ms)
 
     return update
@@ -81,35 +92,39 @@ def start_cpu_minute_means(
     it is stopped, for example by :func:`finish`; the next run goes on with open minutes.
     """
     samples = parse_cpu_lines(read_feed_stream(spark, source, "cpu_lines", max_files_per_trigger)).withWatermark("arrival_time", "0 seconds")
-    keyed = samples.select("host", F.unix_seconds(tumbling_start("arrival_time", MINUTE)).alias("minute"), "arrival_time", "usage")
+    group = F.pmod(F.xxhash64("host"), F.lit(HOST_GROUPS)).alias("hosts")
+    keyed = samples.select("host", group, F.unix_seconds(tumbling_start("arrival_time", MINUTE)).alias("minute"), "arrival_time", "usage")
     # Spark looks at timers in micro-batches only, and after a restart it starts none before
     # there is input. A clock gives it input, none of whose rows are used.
     clock = spark.readStream.format("rate").load().where("value < 0")
-    keyed = keyed.union(clock.select(F.lit(""), "value", "timestamp", F.lit(0.0)))
-    means = keyed.groupBy("host", "minute").applyInPandasWithState(
-        _minute_mean(int(idle_seconds * 1000)), _MEAN_OUT, _MEAN_STATE, "append", GroupStateTimeout.ProcessingTimeTimeout
+    keyed = keyed.union(clock.select(F.lit(""), F.lit(0), "value", "timestamp", F.lit(0.0)))
+    means = keyed.groupBy("minute", "hosts").applyInPandasWithState(
+        _minute_means(int(idle_seconds * 1000)), _MEAN_OUT, _MEAN_STATE, "append", GroupStateTimeout.ProcessingTimeTimeout
     )
     mean = F.when(F.col("not_a_number"), F.lit(float("nan"))).otherwise(F.col("total") / F.col("samples"))
     bounds = [F.timestamp_seconds(F.col("minute") + k).alias(name) for k, name in ((0, "window_start"), (MINUTE, "window_end"))]
     return start(means.select("host", *bounds, mean.alias("mean_usage"), "samples"), out_path, checkpoint, False, every=f"{int(idle_seconds * 250)} milliseconds")
 
 
-def finish(query: StreamingQuery, timeout_seconds: float = 3600) -> None:
-    """Stop a running job once it has read all its input and closed all its windows."""
+def finish(query: StreamingQuery, timeout_seconds: float = 3600, close: bool = True) -> None:
+    """Stop a running job once it has read all its input and closed all its windows.
+
+    Without ``close``, windows that are still open wait for the next run.
+    """
     end = time.monotonic() + timeout_seconds
     while query.isActive and time.monotonic() < end:
-        last = query.lastProgress
-        if last and last["stateOperators"]:
-            read = sum(s["numInputRows"] for s in last["sources"] if s["description"].startswith("FileStreamSource"))
-            if not read and not any(s["numRowsTotal"] for s in last["stateOperators"]):
-                break
+        # The first batch may repeat one that the run before left unfinished, without looking for new files.
+        last = [p for p in query.recentProgress if p["stateOperators"]][-2:]
+        read = sum(s["numInputRows"] for p in last for s in p["sources"] if s["description"].startswith("FileStreamSource"))
+        if len(last) == 2 and not read and not (close and any(s["numRowsTotal"] for s in last[-1]["stateOperators"])):
+            break
         time.sleep(0.2)
     failed = query.exception()
     query.stop()
     if failed:
         raise failed
     if time.monotonic() >= end:
-        raise TimeoutError(f"windows are still open after {timeout_seconds} seconds")
+        raise TimeoutError(f"the job has not finished after {timeout_seconds} seconds")
 
 
 # ------------------------------------------------------------------ sessions
