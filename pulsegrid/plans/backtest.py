@@ -11,10 +11,16 @@ checked. A larger one is joined by a shuffle that spreads the counts evenly.
 
 Means and maxima come from sums per range of windows. Only rules on the median need the
 number of rows per value.
+
+The windows of a rule and key are cut into blocks. A block's counts go to one task, which
+makes its windows and completes them, so the many copies of sliding windows are never
+shuffled. The number of tasks grows with the feed, and the memory of a task does not.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +35,13 @@ from pulsegrid.sources.tables import read_feed, seq_width
 # Largest rule catalogue that is broadcast to every task.
 MAX_BROADCAST_RULES = 10_000
 
+# What a task gets on average: rows of a feed, and copies of rows in the windows of all rules.
+ROWS_PER_TASK, COPIES_PER_TASK = 1 << 18, 1 << 22
+# Rows of a feed in one range of the replay scan.
+ROWS_PER_RANGE = 1 << 17
+# Windows of a rule and key that one task completes.
+WINDOWS_PER_BLOCK = 512
+
 RULE_COLUMNS = ["rule_id", "statistic", "comparison", "threshold", "_size", "_slide", "_delay", "_rate"]
 
 
@@ -55,17 +68,30 @@ def join_rules(counts: DataFrame, rules: DataFrame) -> DataFrame:
     return dealt.join(F.broadcast(copies) if small else copies, "_part").drop("_part")
 
 
-def per_second(rows: DataFrame, keys: list[str], aggs: list[Column], width: int | None = None) -> DataFrame:
+def task_counts(samples: DataFrame, rules: DataFrame) -> tuple[int, int]:
+    """Into how many tasks to deal the rows of a feed, and their copies in the windows of ``rules``."""
+    rows = samples.count()
+    copies = rules.agg(F.sum(F.ceil(F.try_divide("_size", "_slide")))).first()[0] or 0
+    least = samples.sparkSession.sparkContext.defaultParallelism
+    return max(least, math.ceil(rows / ROWS_PER_TASK)), max(least, math.ceil(rows * int(copies) / COPIES_PER_TASK))
+
+
+def per_second(rows: DataFrame, keys: list[str], aggs: list[Column], width: int | None, tasks: int) -> DataFrame:
     """``aggs`` per ``keys``, second of event time and second of the greatest earlier event time."""
     second = lambda us: F.col(us) - F.pmod(F.col(us), F.lit(MICROS))
-    prog = with_event_time_progress(rows, width=width).withColumn("_us", F.unix_micros("event_time"))
-    times = [F.timestamp_micros(second("_us")).alias("event_time"), second(PREV_MAX_US).alias(PREV_MAX_US), second(FINAL_MAX_US).alias(FINAL_MAX_US)]
-    return prog.groupBy(*keys, *times).agg(*aggs)
+    prog = with_event_time_progress(rows, rows_per_bucket=ROWS_PER_RANGE, width=width, tasks=tasks).withColumn("_us", F.unix_micros("event_time"))
+    times = {"event_time": F.timestamp_micros(second("_us")), PREV_MAX_US: second(PREV_MAX_US), FINAL_MAX_US: second(FINAL_MAX_US)}
+    return prog.withColumns(times).repartition(tasks, keys[0], "event_time").groupBy(*keys, *times).agg(*aggs)
 
 
-def rule_windows(counts: DataFrame, rules: DataFrame) -> DataFrame:
-    """Counts and the range of each rule's windows they belong to."""
-    return window_range(join_rules(counts, rules), "event_time", F.col("_size"), F.col("_slide"), watermark_us(F.col("_delay")))
+def rule_windows(counts: DataFrame, rules: DataFrame, key: str, tasks: int) -> DataFrame:
+    """Counts and the range of each rule's windows they belong to, cut and dealt by ``_block``."""
+    ranged = window_range(join_rules(counts, rules), "event_time", F.col("_size"), F.col("_slide"), watermark_us(F.col("_delay")))
+    block = lambda k: F.floor(F.col(k) / WINDOWS_PER_BLOCK)
+    first = F.col("_block") * WINDOWS_PER_BLOCK
+    blocks = ranged.withColumn("_block", F.explode(F.sequence(block("_k_lo"), block("_k_hi"))))
+    cut = {"_k_lo": F.greatest("_k_lo", first), "_k_hi": F.least("_k_hi", first + (WINDOWS_PER_BLOCK - 1))}
+    return blocks.withColumns(cut).repartition(tasks, "rule_id", key, "_block")
 
 
 def fired(delay_col: str = "_delay") -> F.Column:
@@ -74,20 +100,21 @@ def fired(delay_col: str = "_delay") -> F.Column:
 
 def cpu_rule_values(samples: DataFrame, rules: DataFrame, width: int | None = None) -> DataFrame:
     """The mean, median or maximum in every fired window of every CPU rule, with the rule's columns."""
-    timed = per_second(samples, ["host", "usage"], [F.count(F.lit(1)).alias("_n")], width).where(F.col("usage").isNotNull())
     catalogue = feed_rules(rules, "cpu")
-    group = [*RULE_COLUMNS, "host", "window_start", "window_end"]
-    pane = [*RULE_COLUMNS, FINAL_MAX_US, "host", "_k_lo", "_k_hi"]
+    row_tasks, tasks = task_counts(samples, catalogue)
+    timed = per_second(samples, ["host", "usage"], [F.count(F.lit(1)).alias("_n")], width, row_tasks).where(F.col("usage").isNotNull())
+    group = [*RULE_COLUMNS, "host", "_block", "window_start", "window_end"]
+    pane = [*RULE_COLUMNS, FINAL_MAX_US, "host", "_block", "_k_lo", "_k_hi"]
 
-    sums = rule_windows(timed, catalogue.where("statistic in ('mean', 'max')")).groupBy(*pane).agg(
+    sums = rule_windows(timed, catalogue.where("statistic in ('mean', 'max')"), "host", tasks).groupBy(*pane).agg(
         F.sum(F.col("usage") * F.col("_n")).alias("_sum"), F.max("usage").alias("_max"), F.sum("_n").alias("_n")
     )
     summed = explode_windows(sums, F.col("_size"), F.col("_slide")).where(fired()).groupBy(*group).agg(
         F.when(F.col("statistic") == "mean", F.sum("_sum") / F.sum("_n")).otherwise(F.max("_max")).alias("value"), F.sum("_n").alias("samples")
     )
-    values = rule_windows(timed, catalogue.where("statistic = 'median'")).groupBy(*pane, "usage").agg(F.sum("_n").alias("_n"))
+    values = rule_windows(timed, catalogue.where("statistic = 'median'"), "host", tasks).groupBy(*pane, "usage").agg(F.sum("_n").alias("_n"))
     windows = explode_windows(values, F.col("_size"), F.col("_slide")).where(fired())
-    return summed.unionByName(median_from_histogram(windows, group, "usage", out="value", count="samples"))
+    return summed.unionByName(median_from_histogram(windows, group, "usage", out="value", count="samples")).drop("_block")
 
 
 def cpu_backtest(samples: DataFrame, rules: DataFrame, width: int | None = None) -> DataFrame:
@@ -98,15 +125,17 @@ def cpu_backtest(samples: DataFrame, rules: DataFrame, width: int | None = None)
 
 def traffic_rule_values(samples: DataFrame, rules: DataFrame, width: int | None = None) -> DataFrame:
     """Bytes and bandwidth in every fired window of every traffic rule, with the rule's columns."""
-    counts = per_second(samples, ["channel"], [F.coalesce(exact_total(F.col("bytes")), F.lit(0)).alias("bytes")], width)
-    panes = rule_windows(counts, feed_rules(rules, "traffic")).groupBy(*RULE_COLUMNS, FINAL_MAX_US, "channel", "_k_lo", "_k_hi").agg(
+    catalogue = feed_rules(rules, "traffic")
+    row_tasks, tasks = task_counts(samples, catalogue)
+    counts = per_second(samples, ["channel"], [F.coalesce(exact_total(F.col("bytes")), F.lit(0)).alias("bytes")], width, row_tasks)
+    panes = rule_windows(counts, catalogue, "channel", tasks).groupBy(*RULE_COLUMNS, FINAL_MAX_US, "channel", "_block", "_k_lo", "_k_hi").agg(
         exact_total(F.col("bytes")).alias("_bytes")
     )
     windows = explode_windows(panes, F.col("_size"), F.col("_slide"))
-    sums = windows.where(fired()).groupBy(*RULE_COLUMNS, "channel", "window_start", "window_end").agg(
+    sums = windows.where(fired()).groupBy(*RULE_COLUMNS, "channel", "_block", "window_start", "window_end").agg(
         saturated(exact_total(F.col("_bytes"))).alias("bytes")
     )
-    return sums.withColumn("mbps", mbps("bytes", F.col("_rate")))
+    return sums.drop("_block").withColumn("mbps", mbps("bytes", F.col("_rate")))
 
 
 def traffic_backtest(samples: DataFrame, rules: DataFrame, width: int | None = None) -> DataFrame:
@@ -148,7 +177,7 @@ def cpu_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return cpu_backtest(
         read_feed(spark, data_dir, "cpu_samples"),
         read_feed(spark, data_dir, "alert_rules"),
-        seq_width(spark, data_dir, "cpu_samples"),
+        seq_width(spark, data_dir, "cpu_samples", ROWS_PER_RANGE),
     )
 
 
@@ -157,7 +186,7 @@ def traffic_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic_backtest(
         read_feed(spark, data_dir, "traffic_samples"),
         read_feed(spark, data_dir, "alert_rules"),
-        seq_width(spark, data_dir, "traffic_samples"),
+        seq_width(spark, data_dir, "traffic_samples", ROWS_PER_RANGE),
     )
 
 
@@ -184,6 +213,6 @@ def rule_backtest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_threshold_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per catalogue rule, the threshold at which at most one percent of its windows would alert."""
     rules = read_feed(spark, data_dir, "alert_rules")
-    cpu = cpu_rule_values(read_feed(spark, data_dir, "cpu_samples"), rules, seq_width(spark, data_dir, "cpu_samples"))
-    traffic = traffic_rule_values(read_feed(spark, data_dir, "traffic_samples"), rules, seq_width(spark, data_dir, "traffic_samples"))
+    cpu = cpu_rule_values(read_feed(spark, data_dir, "cpu_samples"), rules, seq_width(spark, data_dir, "cpu_samples", ROWS_PER_RANGE))
+    traffic = traffic_rule_values(read_feed(spark, data_dir, "traffic_samples"), rules, seq_width(spark, data_dir, "traffic_samples", ROWS_PER_RANGE))
     return tuned_thresholds(cpu.select("rule_id", "value").unionByName(traffic.select("rule_id", F.col("mbps").alias("value"))), rules)

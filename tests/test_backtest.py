@@ -110,3 +110,19 @@ def test_a_catalogue_too_large_to_broadcast_gives_the_same(spark, monkeypatch):
     expected = {tuple(r) for r in cpu_backtest(samples, rules).collect()}
     monkeypatch.setattr(backtest, "MAX_BROADCAST_RULES", 0)
     assert {tuple(r) for r in cpu_backtest(samples, rules).collect()} == expected != set()
+
+
+def _small_tasks(monkeypatch):
+    for name, size in (("ROWS_PER_TASK", 20), ("COPIES_PER_TASK", 25), ("WINDOWS_PER_BLOCK", 3)):
+        monkeypatch.setattr(backtest, name, size)
+
+
+def test_traffic_windows_are_dealt_to_more_tasks_as_the_feed_grows(spark, monkeypatch):
+    rows = [(s, utc(s), None if e is None else utc(e), k, None if v is None else int(v)) for s, k, e, v in _feed(4)]
+    samples = spark.createDataFrame(rows, "seq bigint, arrival_time timestamp, event_time timestamp, channel string, bytes bigint")
+    rules = spark.createDataFrame(RULES, RULE_SCHEMA)
+    expected = {tuple(r) for r in traffic_backtest(samples, rules).collect()}
+    _small_tasks(monkeypatch)
+    alerts = traffic_backtest(samples, rules)
+    assert alerts.rdd.getNumPartitions() == 300 * (1 + 2) / 25
+    assert {tuple(r) for r in alerts.collect()} == expected != set()
