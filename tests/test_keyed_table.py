@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from feeds import utc
 from pulsegrid.plans import alerts, streamed, tables
 from pulsegrid.plans.ingest import merge_cpu_feeds, merge_traffic_feeds, parse_cpu_lines
+from pulsegrid.sources import keyed_table
 from pulsegrid.sources.keyed_table import KeyedTable
 from pulsegrid.sources.tables import read_feed, stream_source
 from pulsegrid.streaming import jobs, logs, merges
@@ -57,6 +58,18 @@ def test_only_touched_buckets_are_rewritten(spark, folder):
     assert content(table) == {25: (6, "c")}
 
 
+def test_several_tasks_rewrite_a_large_bucket(spark, folder, monkeypatch):
+    monkeypatch.setattr(keyed_table, "ROWS_PER_TASK", 100)
+    table = KeyedTable(spark, folder, SCHEMA, ["k"], F.lit("all"))
+    rows = spark.range(1000).select(F.col("id").alias("k"), F.lit(1).alias("v"), F.lit("a").alias("w"))
+    for change in (table.merge, table.merge, table.replace):
+        change(rows)
+        per_file = [r["count"] for r in table.read().groupBy(F.input_file_name()).count().collect()]
+        assert sum(per_file) == 1000 and len(per_file) > 3 and max(per_file) < 600
+    table.merge(spark.createDataFrame([(7, 2, "b")], SCHEMA))
+    assert content(table) == {k: (1, "a") for k in range(1000)} | {7: (2, "b")}
+
+
 def test_sums_count_a_batch_once(spark, folder):
     table = KeyedTable(spark, folder, SCHEMA, ["k"])
     add = {"v": F.sum("v"), "w": F.max("w")}
