@@ -43,7 +43,7 @@ def _per_host(parts: list[_Sums]) -> _Sums:
     return names, np.bincount(place, totals, len(names)), np.bincount(place, samples, len(names)).astype(np.int64)
 
 
-def _minute_means(idle_ms: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
+def _minute_means(idle_ms: int, close_idle: bool) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
     """Sum the usages of each host in a group and minute until the minute is complete.
 
     That is so once a later minute has arrived at any host. With no more input it is so when
@@ -59,7 +59,7 @@ def _minute_means(idle_ms: int) -> Callable[[tuple, Iterator[pd.DataFrame], Grou
         now = state.getCurrentProcessingTimeMs()
         if state.hasTimedOut:
             reached = state.getCurrentWatermarkMs()
-            idle = reached == watermark and now - looked_at < 3 * idle_ms
+            idle = close_idle and reached == watermark and now - looked_at < 3 * idle_ms
             if reached >= (minute + MINUTE) * 1000 or idle:
                 state.remove()
                 nan = np.isnan(sums[1])  # would leave Python as null
@@ -83,6 +83,7 @@ def start_cpu_minute_means(
     checkpoint: str,
     idle_seconds: float = 90,
     max_files_per_trigger: int | None = None,
+    close_idle: bool = True,
 ) -> StreamingQuery:
     """Mean usage per host and arrival minute of raw CPU lines, each written once when complete.
 
@@ -90,6 +91,7 @@ def start_cpu_minute_means(
     ``idle_seconds`` each. Set these to more than a minute plus the time that files take to
     land. Lines of one minute may come in any order and in several files. The job runs until
     it is stopped, for example by :func:`finish`; the next run goes on with open minutes.
+    Without ``close_idle`` only a later minute closes one, however long input takes to come.
     """
     samples = parse_cpu_lines(read_feed_stream(spark, source, "cpu_lines", max_files_per_trigger)).withWatermark("arrival_time", "0 seconds")
     group = F.pmod(F.xxhash64("host"), F.lit(HOST_GROUPS)).alias("hosts")
@@ -99,7 +101,7 @@ def start_cpu_minute_means(
     clock = spark.readStream.format("rate").load().where("value < 0")
     keyed = keyed.union(clock.select(F.lit(""), F.lit(0), "value", "timestamp", F.lit(0.0)))
     means = keyed.groupBy("minute", "hosts").applyInPandasWithState(
-        _minute_means(int(idle_seconds * 1000)), _MEAN_OUT, _MEAN_STATE, "append", GroupStateTimeout.ProcessingTimeTimeout
+        _minute_means(int(idle_seconds * 1000), close_idle), _MEAN_OUT, _MEAN_STATE, "append", GroupStateTimeout.ProcessingTimeTimeout
     )
     mean = F.when(F.col("not_a_number"), F.lit(float("nan"))).otherwise(F.col("total") / F.col("samples"))
     bounds = [F.timestamp_seconds(F.col("minute") + k).alias(name) for k, name in ((0, "window_start"), (MINUTE, "window_end"))]
@@ -114,10 +116,12 @@ def finish(query: StreamingQuery, timeout_seconds: float = 3600, close: bool = T
     end = time.monotonic() + timeout_seconds
     while query.isActive and time.monotonic() < end:
         # The first batch may repeat one that the run before left unfinished, without looking for new files.
-        last = [p for p in query.recentProgress if p["stateOperators"]][-2:]
-        read = sum(s["numInputRows"] for p in last for s in p["sources"] if s["description"].startswith("FileStreamSource"))
-        if len(last) == 2 and not read and not (close and any(s["numRowsTotal"] for s in last[-1]["stateOperators"])):
-            break
+        batches = {p["batchId"]: p for p in query.recentProgress if p["stateOperators"]}
+        if len(batches) > 1:
+            last = batches[max(batches)]
+            read = sum(s["numInputRows"] for s in last["sources"] if s["description"].startswith("FileStreamSource"))
+            if not read and not (close and any(s["numRowsTotal"] for s in last["stateOperators"])):
+                break
         time.sleep(0.2)
     failed = query.exception()
     query.stop()

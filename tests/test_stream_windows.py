@@ -153,10 +153,11 @@ def test_hosts_of_a_minute_share_few_groups_and_wait_for_the_next_run(spark, scr
     usage = ["1.5", "NaN", "7"]
     rows = [(k, utc(START + 60 * (k // 400)), f"1 host{k % 200} cpu0 {usage[k % 200 % 3]}") for k in range(1200)]
     paths = [os.path.join(scratch, x) for x in ("in", "out", "checkpoint")]
-    for part in (rows[:500], rows[500:]):
-        land(spark, paths[0], part, LINES, 2)
-        query = windows.start_cpu_minute_means(spark, *paths, idle_seconds=3)
-        windows.finish(query, 60, close=part[-1] == rows[-1])
+    for part in (rows[:500], rows[500:], []):
+        if part:
+            land(spark, paths[0], part, LINES, 2)
+        query = windows.start_cpu_minute_means(spark, *paths, idle_seconds=1, close_idle=not part)
+        windows.finish(query, 60, close=not part)
         assert max(s["numRowsTotal"] for p in query.recentProgress for s in p["stateOperators"]) <= 3 * windows.HOST_GROUPS
     expected = window_stats(parse_cpu_lines(spark.createDataFrame(rows, LINES)), "host", "arrival_time", 60, mean_usage=F.avg("usage"), samples=F.count("usage"))
     assert expected.count() == 600
