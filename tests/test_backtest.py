@@ -126,3 +126,17 @@ def test_traffic_windows_are_dealt_to_more_tasks_as_the_feed_grows(spark, monkey
     alerts = traffic_backtest(samples, rules)
     assert alerts.rdd.getNumPartitions() == 300 * (1 + 2) / 25
     assert {tuple(r) for r in alerts.collect()} == expected != set()
+
+
+def _cpu_samples(spark, seed):
+    rows = [(seq, utc(seq), None if t is None else utc(t), host, "cpu0", usage) for seq, host, t, usage in _feed(seed)]
+    return spark.createDataFrame(rows, "seq bigint, arrival_time timestamp, event_time timestamp, host string, cpu string, usage double")
+
+
+def test_cpu_windows_are_dealt_to_more_tasks_as_the_feed_grows(spark, monkeypatch):
+    samples, rules = _cpu_samples(spark, 5), spark.createDataFrame(RULES, RULE_SCHEMA)
+    expected = {tuple(r)[:4]: r.value for r in cpu_backtest(samples, rules).collect()}
+    _small_tasks(monkeypatch)
+    alerts = cpu_backtest(samples, rules)
+    assert alerts.rdd.getNumPartitions() == 2 * 300 * (1 + 4 + 1) / 25  # sums and medians
+    assert {tuple(r)[:4]: r.value for r in alerts.collect()} == pytest.approx(expected)
