@@ -140,3 +140,12 @@ def test_cpu_windows_are_dealt_to_more_tasks_as_the_feed_grows(spark, monkeypatc
     alerts = cpu_backtest(samples, rules)
     assert alerts.rdd.getNumPartitions() == 2 * 300 * (1 + 4 + 1) / 25  # sums and medians
     assert {tuple(r)[:4]: r.value for r in alerts.collect()} == pytest.approx(expected)
+
+
+def test_tuned_thresholds_do_not_depend_on_the_number_of_tasks(spark, monkeypatch):
+    samples, rules = _cpu_samples(spark, 6), spark.createDataFrame(RULES[2:3], RULE_SCHEMA)
+    tuned = lambda: backtest.tuned_thresholds(backtest.cpu_rule_values(samples, rules).select("rule_id", "value"), rules).collect()
+    expected = tuned()
+    _small_tasks(monkeypatch)
+    assert backtest.cpu_rule_values(samples, rules).rdd.getNumPartitions() == 300 / 25  # no rule on the median
+    assert tuned() == expected and expected[0].windows > 0
