@@ -14,7 +14,8 @@ number of rows per value.
 
 The windows of a rule and key are cut into blocks. A block's counts go to one task, which
 makes its windows and completes them, so the many copies of sliding windows are never
-shuffled. The number of tasks grows with the feed, and the memory of a task does not.
+shuffled. A block spans a few window lengths at most, so that many tasks share a busy key.
+The number of tasks grows with the feed, and the memory of a task hardly does.
 """
 
 from __future__ import annotations
@@ -39,8 +40,9 @@ MAX_BROADCAST_RULES = 10_000
 ROWS_PER_TASK, COPIES_PER_TASK = 1 << 18, 1 << 22
 # Rows of a feed in one range of the replay scan.
 ROWS_PER_RANGE = 1 << 17
-# Windows of a rule and key that one task completes.
-WINDOWS_PER_BLOCK = 512
+# Most windows of a rule and key in one block. Counts at the edges of a block go to two blocks; a block
+# is as many times longer than the overlap of its windows, so that these stay few.
+WINDOWS_PER_BLOCK, BLOCK_PER_OVERLAP = 512, 4
 
 RULE_COLUMNS = ["rule_id", "statistic", "comparison", "threshold", "_size", "_slide", "_delay", "_rate"]
 
@@ -87,10 +89,12 @@ def per_second(rows: DataFrame, keys: list[str], aggs: list[Column], width: int
 def rule_windows(counts: DataFrame, rules: DataFrame, key: str, tasks: int) -> DataFrame:
     """Counts and the range of each rule's windows they belong to, cut and dealt by ``_block``."""
     ranged = window_range(join_rules(counts, rules), "event_time", F.col("_size"), F.col("_slide"), watermark_us(F.col("_delay")))
-    block = lambda k: F.floor(F.col(k) / WINDOWS_PER_BLOCK)
-    first = F.col("_block") * WINDOWS_PER_BLOCK
+    overlaps = F.ceil(F.try_divide("_size", "_slide")) - 1
+    length = F.least(F.lit(WINDOWS_PER_BLOCK), F.greatest(F.lit(0), overlaps) * BLOCK_PER_OVERLAP + 1)
+    block = lambda k: F.floor(F.col(k) / length)
+    first = F.col("_block") * length
     blocks = ranged.withColumn("_block", F.explode(F.sequence(block("_k_lo"), block("_k_hi"))))
-    cut = {"_k_lo": F.greatest("_k_lo", first), "_k_hi": F.least("_k_hi", first + (WINDOWS_PER_BLOCK - 1))}
+    cut = {"_k_lo": F.greatest("_k_lo", first), "_k_hi": F.least("_k_hi", first + length - 1)}
     return blocks.withColumns(cut).repartition(tasks, "rule_id", key, "_block")
 
 

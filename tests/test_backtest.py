@@ -149,3 +149,17 @@ def test_tuned_thresholds_do_not_depend_on_the_number_of_tasks(spark, monkeypatc
     _small_tasks(monkeypatch)
     assert backtest.cpu_rule_values(samples, rules).rdd.getNumPartitions() == 300 / 25  # no rule on the median
     assert tuned() == expected and expected[0].windows > 0
+
+
+def _windows_by_task(spark, monkeypatch, rule):
+    """Fired windows per task, for one host that reports every 30 seconds."""
+    monkeypatch.setattr(backtest, "COPIES_PER_TASK", 10)
+    rows = [(i, utc(30 * i), utc(30 * i), "busy", "cpu0", float(i % 7)) for i in range(400)]
+    samples = spark.createDataFrame(rows, "seq bigint, arrival_time timestamp, event_time timestamp, host string, cpu string, usage double")
+    values = backtest.cpu_rule_values(samples, spark.createDataFrame([rule], RULE_SCHEMA))
+    return [n for n in values.select("window_start").rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect() if n]
+
+
+def test_many_tasks_share_the_medians_of_a_busy_host(spark, monkeypatch):
+    held = _windows_by_task(spark, monkeypatch, (1, "median per minute", "cpu", "median", ">", 1.0, 60, None, 0, None))
+    assert sum(held) == 199 and max(held) < 199 / 4
