@@ -163,3 +163,8 @@ def _windows_by_task(spark, monkeypatch, rule):
 def test_many_tasks_share_the_medians_of_a_busy_host(spark, monkeypatch):
     held = _windows_by_task(spark, monkeypatch, (1, "median per minute", "cpu", "median", ">", 1.0, 60, None, 0, None))
     assert sum(held) == 199 and max(held) < 199 / 4
+
+
+def test_many_tasks_share_the_sliding_windows_of_a_busy_host(spark, monkeypatch):
+    held = _windows_by_task(spark, monkeypatch, (1, "peak, 2 min every 30 s", "cpu", "max", ">", 1.0, 120, 30, 0, None))
+    assert sum(held) == 399 and max(held) < 399 / 4
