@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pulsegrid.functions.rates import compare, exact_total, mbps, saturated
 from pulsegrid.operators.replay import FINAL_MAX_US, PREV_MAX_US, watermark_us, with_event_time_progress
 from pulsegrid.functions.timecols import MICROS
-from pulsegrid.operators.quantiles import median_from_histogram, ranked_aggregates, value_at, value_histogram
+from pulsegrid.operators.quantiles import median_from_histogram, ranked_aggregates, tasks_for, value_at, value_histogram
 from pulsegrid.operators.windows import explode_windows, window_range
 from pulsegrid.sources.shared import new_folder
 from pulsegrid.sources.tables import read_feed, seq_width
@@ -152,12 +152,15 @@ def tuned_thresholds(values: DataFrame, rules: DataFrame, percent: int = 1) -> D
     """Per rule: its windows, its alerts, and the threshold past which at most ``percent`` of windows lie.
 
     ``values`` has rule_id and the value of every fired window. NaN values don't count.
-    Rules without windows have no such threshold. The counts per value are stored in the shared
-    folder, as the ranking reads them more than once.
+    Rules without windows have no such threshold. The values are stored in the shared folder, as
+    their number decides how many tasks count them; so are the counts, as the ranking reads them
+    more than once.
     """
     spark, path = values.sparkSession, new_folder(values.sparkSession, "rule-values")
-    value_histogram(values.where(~F.isnan("value")), ["rule_id"], "value").write.parquet(path)
-    counts = spark.read.parquet(path).join(rules.select("rule_id", "comparison", "threshold"), "rule_id")
+    values.where(~F.isnan("value")).select("rule_id", "value").write.parquet(f"{path}/values")
+    stored = spark.read.parquet(f"{path}/values")
+    value_histogram(stored, ["rule_id"], "value", tasks=tasks_for(stored)).write.parquet(f"{path}/counts")
+    counts = spark.read.parquet(f"{path}/counts").join(rules.select("rule_id", "comparison", "threshold"), "rule_id")
     beyond = F.floor(F.col("_total") * percent / 100)
     place = F.when(F.col("comparison") == ">", F.col("_total") - beyond).otherwise(beyond + 1)
     past = F.when(compare(F.col("value"), "comparison", F.col("threshold")), F.col("_n"))

@@ -7,6 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from pulsegrid.operators import quantiles
 from pulsegrid.operators.quantiles import exact_median, ranked_aggregates, value_at, value_histogram
 
 
@@ -49,3 +50,17 @@ def test_large_groups_are_ranked_by_several_tasks(spark):
         for share, value in zip((0.001, 0.3, 0.5, 1.0), values):
             want = ordered[math.ceil(n * share) - 1]
             assert value == want or math.isnan(value) and math.isnan(want)
+
+
+def test_tasks_and_ranges_grow_with_the_rows(spark, monkeypatch):
+    rnd = random.Random(5)
+    values = [rnd.choice([rnd.gauss(0, 9), 1.0]) for _ in range(3000)]
+    df = spark.createDataFrame([("g", v) for v in values], "g string, v double").repartition(8)
+    monkeypatch.setattr(quantiles, "ROWS_PER_TASK", 50)
+    hist = value_histogram(df, ["g"], "v", tasks=quantiles.tasks_for(df))
+    assert hist.rdd.getNumPartitions() == 60
+    assert 1 < hist.where("v = 1").count() <= 8  # several tasks count a frequent value
+    aggs = [F.count_distinct("_range").alias("ranges"), value_at(F.floor(F.col("_total") / 4), "v").alias("low"), value_at(F.col("_total"), "v").alias("top")]
+    found = ranked_aggregates(hist.cache(), "g", "v", aggs).first()
+    assert found.ranges > 64
+    assert (found.low, found.top) == (sorted(values)[749], max(values))
