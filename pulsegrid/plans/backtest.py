rule_threshold_tuning: shuffle counts once, not once per rule

Symptom: The query shuffled 317 MB for 39 MB of input. The rule backtests share the cause.
Evidence: Counts met the rules before they were dealt to tasks, so four CPU rules and six traffic rules each sent their own copy: 102 and 67 MB of the 317 MB.
Fix: For means, maxima and bandwidth, counts are now dealt by host or channel and block of time, and meet the rules there. Rules with windows of similar length share the blocks. Medians are dealt as before.
Effect: at 1 GB of input CPU 1210 -> 999 s, shuffle 3.43 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 170 -> 170 MB; at 6 GB of input CPU 3921 -> 3284 s, shuffle 19.51 -> 13.14 GB, spill 0.00 -> 0.00 GB, read 5.19 -> 5.18 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1060 -> 985 s, shuffle 2.86 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 171 -> 171 MB.

@@ -12,10 +12,15 @@ checked. A larger one is joined by a shuffle that spreads the counts evenly.
 Means and maxima come from sums per range of windows. Only rules on the median need the
 number of rows per value.
 
-The windows of a rule and key are cut into blocks. A block's counts go to one task, which
-makes its windows and completes them, so the many copies of sliding windows are never
-shuffled. A block spans a few window lengths at most, so that many tasks share a busy key.
-The number of tasks grows with the feed, and the memory of a task hardly does.
+Windows are cut into blocks. A block's counts go to one task, which makes its windows and
+completes them, so the many copies of sliding windows are never shuffled. A block spans a few
+window lengths at most, so that many tasks share a busy key. The number of tasks grows with
+the feed, and the memory of a task hardly does.
+
+For sums and maxima, a block is a span of time that rules with windows of similar length
+share. Its counts are shuffled once for all these rules and meet them afterwards
+(:func:`shared_windows`). A median needs every value, so each of its rules has blocks of its
+own, which are smaller (:func:`rule_windows`).
 """
 
 from __future__ import annotations
@@ -43,6 +48,8 @@ ROWS_PER_RANGE = 1 << 17
 # Most windows of a rule and key in one block. Counts at the edges of a block go to two blocks; a block
 # is as many times longer than the overlap of its windows, so that these stay few.
 WINDOWS_PER_BLOCK, BLOCK_PER_OVERLAP = 512, 4
+# Rules share blocks of time if the binary logarithms of their window lengths are in the same range of this width.
+SHARED_LOG2 = 5
 
 RULE_COLUMNS = ["rule_id", "statistic", "comparison", "threshold", "_size", "_slide", "_delay", "_rate"]
 
@@ -78,12 +85,16 @@ def task_counts(samples: DataFrame, rules: DataFrame) -> tuple[int, int]:
     return max(least, math.ceil(rows / ROWS_PER_TASK)), max(least, math.ceil(rows * int(copies) / COPIES_PER_TASK))
 
 
-def per_second(rows: DataFrame, keys: list[str], aggs: list[Column], width: int | None, tasks: int) -> DataFrame:
-    """``aggs`` per ``keys``, second of event time and second of the greatest earlier event time."""
+def per_second(rows: DataFrame, keys: list[str], aggs: list[Column], width: int | None, tasks: int, needed: str | None = None) -> DataFrame:
+    """``aggs`` per ``keys``, second of event time and second of the greatest earlier event time.
+
+    Rows without a value in ``needed`` only advance the time.
+    """
     second = lambda us: F.col(us) - F.pmod(F.col(us), F.lit(MICROS))
     prog = with_event_time_progress(rows, rows_per_bucket=ROWS_PER_RANGE, width=width, tasks=tasks).withColumn("_us", F.unix_micros("event_time"))
     times = {"event_time": F.timestamp_micros(second("_us")), PREV_MAX_US: second(PREV_MAX_US), FINAL_MAX_US: second(FINAL_MAX_US)}
-    return prog.withColumns(times).repartition(tasks, keys[0], "event_time").groupBy(*keys, *times).agg(*aggs)
+    used = prog if needed is None else prog.where(F.col(needed).isNotNull())
+    return used.withColumns(times).repartition(tasks, keys[0], "event_time").groupBy(*keys, *times).agg(*aggs)
 
 
 def rule_windows(counts: DataFrame, rules: DataFrame, key: str, tasks: int) -> DataFrame:
@@ -98,6 +109,33 @@ def rule_windows(counts: DataFrame, rules: DataFrame, key: str, tasks: int) -> D
     return blocks.withColumns(cut).repartition(tasks, "rule_id", key, "_block")
 
 
+def shared_windows(counts: DataFrame, rules: DataFrame, key: str, tasks: int) -> DataFrame:
+    """Counts and the range of each rule's windows they belong to, for counts of which a key has few in each second.
+
+    They are dealt by key and block of time before they meet the rules. A block makes the
+    windows that begin in it (:func:`in_block`), so counts near its start go to the block
+    before as well.
+    """
+    similar = rules.where("_size > 0").groupBy(F.floor(F.log2("_size") / SHARED_LOG2))
+    lengths = similar.agg(F.min("_size").alias("_shortest"), F.max("_size").alias("_longest"))
+    second = F.unix_seconds("event_time")
+    blocks = F.explode(F.sequence(block_of(second - F.col("_longest") + 1), block_of(second)))
+    dealt = counts.join(F.broadcast(lengths)).withColumn("_block", blocks).repartition(tasks, key, "_block")
+    near = block_of(second - F.col("_size") + 1) <= F.col("_block")
+    paired = join_rules(dealt, rules).where(F.col("_size").between(F.col("_shortest"), F.col("_longest")) & near)
+    return window_range(paired, "event_time", F.col("_size"), F.col("_slide"), watermark_us(F.col("_delay")))
+
+
+def block_of(second: Column) -> Column:
+    """The block of time that holds a second, for windows of up to ``_longest`` seconds."""
+    return F.floor(second / (F.col("_longest") * BLOCK_PER_OVERLAP))
+
+
+def in_block() -> Column:
+    """Whether a window begins in the block that made it."""
+    return block_of(F.unix_seconds("window_start")) == F.col("_block")
+
+
 def fired(delay_col: str = "_delay") -> F.Column:
     return F.unix_micros(F.col("window_end")) <= F.col(FINAL_MAX_US) - F.col(delay_col) * MICROS
 
@@ -106,17 +144,19 @@ def cpu_rule_values(samples: DataFrame, rules: DataFrame, width: int | None = No
     """The mean, median or maximum in every fired window of every CPU rule, with the rule's columns."""
     catalogue = feed_rules(rules, "cpu")
     row_tasks, tasks = task_counts(samples, catalogue)
-    timed = per_second(samples, ["host", "usage"], [F.count(F.lit(1)).alias("_n")], width, row_tasks).where(F.col("usage").isNotNull())
+    totals = [F.sum("usage").alias("_sum"), F.max("usage").alias("_max"), F.count(F.lit(1)).alias("_n")]
+    seconds = per_second(samples, ["host"], totals, width, row_tasks, "usage")
+    counts = per_second(samples, ["host", "usage"], [F.count(F.lit(1)).alias("_n")], width, row_tasks, "usage")
     group = [*RULE_COLUMNS, "host", "_block", "window_start", "window_end"]
     pane = [*RULE_COLUMNS, FINAL_MAX_US, "host", "_block", "_k_lo", "_k_hi"]
 
-    sums = rule_windows(timed, catalogue.where("statistic in ('mean', 'max')"), "host", tasks).groupBy(*pane).agg(
-        F.sum(F.col("usage") * F.col("_n")).alias("_sum"), F.max("usage").alias("_max"), F.sum("_n").alias("_n")
+    sums = shared_windows(seconds, catalogue.where("statistic in ('mean', 'max')"), "host", tasks).groupBy(*pane, "_longest").agg(
+        F.sum("_sum").alias("_sum"), F.max("_max").alias("_max"), F.sum("_n").alias("_n")
     )
-    summed = explode_windows(sums, F.col("_size"), F.col("_slide")).where(fired()).groupBy(*group).agg(
+    summed = explode_windows(sums, F.col("_size"), F.col("_slide")).where(fired() & in_block()).groupBy(*group).agg(
         F.when(F.col("statistic") == "mean", F.sum("_sum") / F.sum("_n")).otherwise(F.max("_max")).alias("value"), F.sum("_n").alias("samples")
     )
-    values = rule_windows(timed, catalogue.where("statistic = 'median'"), "host", tasks).groupBy(*pane, "usage").agg(F.sum("_n").alias("_n"))
+    values = rule_windows(counts, catalogue.where("statistic = 'median'"), "host", tasks).groupBy(*pane, "usage").agg(F.sum("_n").alias("_n"))
     windows = explode_windows(values, F.col("_size"), F.col("_slide")).where(fired())
     return summed.unionByName(median_from_histogram(windows, group, "usage", out="value", count="samples")).drop("_block")
 
@@ -132,11 +172,11 @@ def traffic_rule_values(samples: DataFrame, rules: DataFrame, width: int | None
     catalogue = feed_rules(rules, "traffic")
     row_tasks, tasks = task_counts(samples, catalogue)
     counts = per_second(samples, ["channel"], [F.coalesce(exact_total(F.col("bytes")), F.lit(0)).alias("bytes")], width, row_tasks)
-    panes = rule_windows(counts, catalogue, "channel", tasks).groupBy(*RULE_COLUMNS, FINAL_MAX_US, "channel", "_block", "_k_lo", "_k_hi").agg(
+    panes = shared_windows(counts, catalogue, "channel", tasks).groupBy(*RULE_COLUMNS, FINAL_MAX_US, "channel", "_longest", "_block", "_k_lo", "_k_hi").agg(
         exact_total(F.col("bytes")).alias("_bytes")
     )
     windows = explode_windows(panes, F.col("_size"), F.col("_slide"))
-    sums = windows.where(fired()).groupBy(*RULE_COLUMNS, "channel", "_block", "window_start", "window_end").agg(
+    sums = windows.where(fired() & in_block()).groupBy(*RULE_COLUMNS, "channel", "_block", "window_start", "window_end").agg(
         saturated(exact_total(F.col("_bytes"))).alias("bytes")
     )
     return sums.drop("_block").withColumn("mbps", mbps("bytes", F.col("_rate")))

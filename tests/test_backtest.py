@@ -168,3 +168,28 @@ def test_many_tasks_share_the_medians_of_a_busy_host(spark, monkeypatch):
 def test_many_tasks_share_the_sliding_windows_of_a_busy_host(spark, monkeypatch):
     held = _windows_by_task(spark, monkeypatch, (1, "peak, 2 min every 30 s", "cpu", "max", ">", 1.0, 120, 30, 0, None))
     assert sum(held) == 399 and max(held) < 399 / 4
+
+
+def test_rules_with_long_and_short_windows_match_replay(spark):
+    rows = [(s, k, e, None if v is None else int(v)) for s, k, e, v in _feed(9)]
+    samples = spark.createDataFrame(
+        [(s, utc(s), None if e is None else utc(e), k, b) for s, k, e, b in rows],
+        "seq bigint, arrival_time timestamp, event_time timestamp, channel string, bytes bigint",
+    )
+    windows = [(7, None), (20, 5), (30, 45), (60, None), (90, 20), (200, 70), (1200, 100)]
+    rules = [(i, "bandwidth", "traffic", "mbps", ">", -1.0, size, slide, 15, 60) for i, (size, slide) in enumerate(windows)]
+    got = {(r.rule_id, r.channel, int(r.window_start.timestamp())): r.mbps for r in traffic_backtest(samples, spark.createDataFrame(rules, RULE_SCHEMA)).collect()}
+    expected = {}
+    for rule in rules:
+        expected.update(_brute(rows, rule))
+    assert {rule_id for rule_id, _, _ in expected} >= {0, 1, 2, 3, 4, 5}
+    assert got == pytest.approx(expected, rel=1e-12)
+
+
+def test_counts_are_shuffled_before_they_meet_the_rules(spark):
+    samples, rules = _cpu_samples(spark, 10), spark.createDataFrame(RULES, RULE_SCHEMA)
+    sums = backtest.cpu_rule_values(samples, rules.where("statistic in ('mean', 'max')")).where("statistic != 'median'")
+    traffic = backtest.traffic_rule_values(samples.selectExpr("seq", "arrival_time", "event_time", "host AS channel", "CAST(usage AS bigint) AS bytes"), rules)
+    for values, medians in ((sums, 1), (traffic, 0)):
+        plan = values._jdf.queryExecution().executedPlan().toString()
+        assert sum("Exchange hashpartitioning(rule_id" in line for line in plan.splitlines()) <= medians
