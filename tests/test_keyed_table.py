@@ -45,6 +45,15 @@ def test_merges_equal_a_dictionary(spark, folder):
     assert content(table) == expected and table.superseded()
 
 
+def test_a_merge_counts_its_rows_once(spark, folder, monkeypatch):
+    table, rows = KeyedTable(spark, folder, SCHEMA, ["k"]), spark.createDataFrame([(1, 2, "x"), (1, 2, "x"), (3, None, None)], SCHEMA)
+    collect, asked = type(rows).collect, []
+    monkeypatch.setattr(type(rows), "collect", lambda df: asked.append(df) or collect(df))
+    table.merge(rows)
+    assert len(asked) == 1
+    assert content(table) == {1: (2, "x"), 3: (None, None)}
+
+
 def test_only_touched_buckets_are_rewritten(spark, folder):
     table = KeyedTable(spark, folder, SCHEMA, ["k"], F.floor(F.col("k") / 10))
     table.merge(spark.range(30).select(F.col("id").alias("k"), F.lit(1).alias("v"), F.lit("a").alias("w")))
